@@ -34,9 +34,9 @@ def file_stem(name: Column) -> Column:
 
 def valid_yyyymmdd(text: Column) -> Column:
     """A date from eight digits ``YYYYMMDD``, NULL when not a calendar date."""
-    y = F.substring(text, 1, 4).cast("int")
-    m = F.substring(text, 5, 2).cast("int")
-    d = F.substring(text, 7, 2).cast("int")
+    y = F.substring(text, 1, 4).try_cast("int")
+    m = F.substring(text, 5, 2).try_cast("int")
+    d = F.substring(text, 7, 2).try_cast("int")
     month_ok = text.rlike(r"^\d{8}$") & (m >= 1) & (m <= 12) & (y >= 1)
     return F.when(month_ok, F.when((d >= 1) & (d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))),
                                    F.make_date(y, m, d)))

@@ -195,3 +195,18 @@ FROM s
 WHERE {_complete_sql(["price", "price_lag_1", "price_lag_2", "price_lag_3", "volume", "volume_lag_1", "np", "nv"],
                      ["price", "price_lag_1", "price_lag_2", "price_lag_3", "np"])}
 """
+
+SORT_SERIES_SQL = f"""
+SELECT symbol, bar_ts, row_number() OVER (PARTITION BY symbol ORDER BY bar_ts) AS seq, price, volume
+FROM ({VWAP_BARS_SQL}) b ORDER BY symbol, bar_ts
+"""
+
+SQL_SYMBOL_SERIES_SQL = f"SELECT * FROM ({VWAP_BARS_SQL}) b WHERE symbol = 'ZQX' ORDER BY bar_ts"
+
+BAR_COUNTS_BY_SYMBOL_SQL = f"""
+WITH t AS (SELECT symbol, count(*) AS tick_count FROM ticks GROUP BY symbol),
+b AS (SELECT symbol, count(*) AS bar_count FROM ({VWAP_BARS_SQL}) v GROUP BY symbol),
+f AS (SELECT symbol, count(*) AS feature_rows FROM ({BUILD_FEATURES_SQL}) x GROUP BY symbol)
+SELECT t.symbol, t.tick_count, coalesce(b.bar_count, 0) AS bar_count, coalesce(f.feature_rows, 0) AS feature_rows
+FROM t LEFT JOIN b USING (symbol) LEFT JOIN f USING (symbol)
+"""

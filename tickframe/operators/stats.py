@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.text import scrub_text
-from tickframe.operators.bars import bar_sums
+from tickframe.operators.bars import VWAP_BARS_SQL, bar_sums
 
 TRADE_COLUMNS = ["symbol", "trade_date", "ts", "price", "size", "g127", "corr", "cond", "ex"]
 
@@ -82,7 +82,7 @@ def daily_counts(ticks: DataFrame) -> DataFrame:
     per_symbol = ticks.groupBy("trade_date", "symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("v"))
     day = per_symbol.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("symbols"), F.sum("n").alias("tick_count"),
+        F.count("symbol").alias("symbols"), F.sum("n").alias("tick_count"),
         F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("volume"))
     bars = (bar_sums(ticks).groupBy(F.to_date("bar_ts").alias("trade_date"))
             .agg(F.count(F.lit(1)).alias("bar_count")))
@@ -122,3 +122,50 @@ def heavy_symbols(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     total = ticks.select(F.sum("size")).scalar()
     return (vols.where(F.col("volume") >= F.lit(share) * total)
                 .select("symbol", F.col("volume").cast("double").alias("volume_estimate")))
+
+
+# Oracle statements for tests, over tables registered under their names.
+_TRADE_COLS_SQL = ", ".join(TRADE_COLUMNS)
+
+DISTINCT_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM ticks"
+
+DEDUPE_TICKS_SQL = f"SELECT DISTINCT {_TRADE_COLS_SQL} FROM ticks"
+
+DROP_TRADE_FLAGS_SQL = "SELECT symbol, trade_date, ts, price, size FROM ticks"
+
+FILTER_SYMBOLS_SQL = f"SELECT {_TRADE_COLS_SQL} FROM ticks WHERE symbol IN ('ZQX', 'AAAA')"
+
+TOP_SYMBOLS_BY_VOLUME_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, symbol) AS INTEGER) AS rank, symbol, volume, tick_count
+FROM (SELECT symbol, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume, count(*) AS tick_count
+      FROM ticks GROUP BY symbol) t
+QUALIFY rank <= 10
+"""
+
+HEAD_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY symbol NULLS FIRST, ts NULLS FIRST, price NULLS FIRST,
+       size NULLS FIRST, g127 NULLS FIRST, corr NULLS FIRST, cond NULLS FIRST, ex NULLS FIRST,
+       trade_date NULLS FIRST) AS INTEGER) AS rank, {_TRADE_COLS_SQL}
+FROM ticks QUALIFY rank <= 1000
+"""
+
+SCRUB_TEXT_SQL = "SELECT DISTINCT symbol, translate(symbol, '[]'' ', '') AS scrubbed FROM ticks"
+
+DAILY_COUNTS_SQL = f"""
+WITH d AS (SELECT trade_date, count(DISTINCT symbol) AS symbols, count(*) AS tick_count,
+                  CAST(coalesce(sum(size), 0) AS BIGINT) AS volume
+           FROM ticks GROUP BY trade_date),
+b AS (SELECT CAST(bar_ts AS DATE) AS trade_date, count(*) AS bar_count FROM ({VWAP_BARS_SQL}) v GROUP BY 1)
+SELECT d.trade_date, d.symbols, d.tick_count, d.volume, coalesce(b.bar_count, 0) AS bar_count
+FROM d LEFT JOIN b USING (trade_date)
+"""
+
+DAILY_SYMBOL_VOLUME_SQL = """
+SELECT symbol, trade_date, count(*) AS tick_count, CAST(coalesce(sum(size), 0) AS BIGINT) AS volume,
+       CASE WHEN sum(size) FILTER (WHERE price IS NOT NULL AND NOT isnan(price) AND size IS NOT NULL) <> 0 THEN
+         CAST(sum(CAST(round(price * 10000) AS HUGEINT) * size)
+              FILTER (WHERE price IS NOT NULL AND NOT isnan(price) AND size IS NOT NULL) AS DOUBLE)
+         / CAST(sum(size) FILTER (WHERE price IS NOT NULL AND NOT isnan(price) AND size IS NOT NULL) * 10000 AS DOUBLE)
+       END AS vwap
+FROM ticks GROUP BY symbol, trade_date
+"""
