@@ -78,7 +78,7 @@ def trade_timestamp(trade_date, seconds) -> Column:
 
 def epoch_seconds(ts) -> Column:
     """Seconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestampdiff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
 
 
 def format_time_of_day(seconds) -> Column:
