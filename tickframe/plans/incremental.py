@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import vwap_bars
 from tickframe.operators.features import FEATURE_COLUMNS, N_LAGS, bar_features
-from tickframe.sources.sinks import replace_partitions
+from tickframe.sources.sinks import cluster_by_date, replace_partitions
 
 
 def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("bar_date", F.to_date("bar_ts"))
+    """Add the partition column and cluster rows by date for the write."""
+    return cluster_by_date(df.withColumn("bar_date", F.to_date("bar_ts")))
 
 
 def initial_feature_tables(spark: SparkSession, ticks: DataFrame, work: str) -> None:

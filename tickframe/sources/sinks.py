@@ -26,6 +26,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
+def cluster_by_date(df: DataFrame, date_col: str = "bar_date", key: str = "symbol", spread: int = 16) -> DataFrame:
+    """Hash-partition rows on (date, bucket of ``key``) before a write
+    partitioned by date: each date lands in at most ``spread`` tasks, so a
+    date gets a few large files rather than one small file from every task,
+    and no sampling pass is needed (a range partitioning would run the whole
+    upstream plan once more to sample it)."""
+    from pyspark.sql import functions as F
+    return df.repartition(F.col(date_col), F.pmod(F.hash(F.col(key)), F.lit(spread)))
+
+
 def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet") -> DataFrame:
     df = spark.read.format(fmt).load(path)
     return df.select(*columns) if columns else df

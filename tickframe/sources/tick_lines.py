@@ -52,19 +52,27 @@ def number(text: Column) -> Column:
     return text.try_cast("double")
 
 
+def _clean(field: Column) -> Column:
+    return trim_blanks(F.replace(field, F.lit('"'), F.lit("")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``raw`` and clean ``fields`` arrays, the field count and the
-    blank and header flags to each line."""
-    raw = split_fields("line")
-    return lines.select(
-        "file_name", "line_no", "line",
-        raw.alias("raw"),
-    ).select(
-        "*",
-        F.transform("raw", lambda f: trim_blanks(F.replace(f, F.lit('"'), F.lit("")))).alias("fields"),
-        F.size("raw").alias("field_count"),
+    """Add the cleaned fields (``fields``, nine at most are kept), the field
+    count and the blank and header flags to each line.
+
+    The line is split once; the parsed values are produced through a
+    one-row generator so that later filters read them instead of being
+    rewritten to split the line again.
+    """
+    raw = F.col("_raw")
+    parsed = F.struct(
+        F.array(*[_clean(_field(raw, i)) for i in range(N_FIELDS)]).alias("fields"),
+        F.size(raw).alias("field_count"),
         (trim_blanks("line") == "").alias("is_blank"),
-    ).withColumn("is_header", F.coalesce(_field(F.col("fields"), 0) == "SYMBOL", F.lit(False)))
+        _field(raw, 0).alias("first_raw"))
+    split = lines.select("file_name", "line_no", "line", split_fields("line").alias("_raw"))
+    out = split.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
+    return out.withColumn("is_header", F.coalesce(_field(F.col("fields"), 0) == "SYMBOL", F.lit(False)))
 
 
 def typed_fields(fields: Column) -> list[Column]:
@@ -105,8 +113,9 @@ def typed_trades(lines: DataFrame) -> DataFrame:
 def drop_header_rows(lines: DataFrame) -> DataFrame:
     """Every line except headers, wherever they stand in a file.  The first
     field here is taken as written (quotes kept), trimmed of blanks."""
-    first = trim_blanks(_field(split_fields("line"), 0))
-    return lines.where(~F.coalesce(first == "SYMBOL", F.lit(False))).select("file_name", "line_no", "line")
+    first = trim_blanks(F.col("first_raw"))
+    return (classify_lines(lines).where(~F.coalesce(first == "SYMBOL", F.lit(False)))
+            .select("file_name", "line_no", "line"))
 
 
 def time_of_day_fields(lines: DataFrame) -> DataFrame:
