@@ -278,7 +278,8 @@ def per_symbol_accuracy(rows: DataFrame, preset: Preset = DEFAULT, seed: int = S
     scored = score_by_group(assembled.where(F.col("is_test")), params, "symbol", d)
     acc = scored.groupBy("symbol").agg(
         F.avg((F.col("label").cast("int") == F.col("prediction")).cast("double")).alias("accuracy"))
-    result = sides.join(acc, "symbol", "left").select(
+    every = rows.select("symbol").distinct()
+    result = every.join(sides, "symbol", "left").join(acc, "symbol", "left").select(
         "symbol", F.coalesce("train_rows", F.lit(0)).cast("bigint").alias("train_rows"),
         F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"), "accuracy")
     return result
