@@ -19,7 +19,7 @@ from tickframe.operators import features as FE
 from tickframe.operators import stats as S
 from tickframe.operators.series import series_position
 from tickframe.session import new_work_dir
-from tickframe.sources.sinks import cluster_by_date, read_back, write_table
+from tickframe.sources.sinks import read_back, write_table
 from tickframe.sources.tables import read_table
 
 
@@ -76,11 +76,11 @@ def filter_symbols(spark: SparkSession, folder: str, symbols=("ZQX", "AAAA")) ->
 def _write_features(spark: SparkSession, features: DataFrame, label: str) -> DataFrame:
     """Write a feature table partitioned by bar date and read it back.
 
-    Rows are clustered by date first, so each date gets a few large files
-    instead of a small file from every task.
+    The sink clusters rows by date first, so each date gets a few large
+    files instead of a small file from every task.
     """
     path = os.path.join(new_work_dir(spark, label), "features")
-    dated = cluster_by_date(features.withColumn("bar_date", F.to_date("bar_ts")))
+    dated = features.withColumn("bar_date", F.to_date("bar_ts"))
     write_table(dated, path, partition_by=["bar_date"])
     return read_back(spark, path, FE.FEATURE_COLUMNS)
 

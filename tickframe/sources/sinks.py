@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite",
                 fmt: str = "parquet") -> None:
+    if partition_by:
+        df = cluster_for_partitions(df, *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -22,18 +24,16 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
 
 def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Overwrite only the partitions that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cluster_for_partitions(df, *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
-def cluster_by_date(df: DataFrame, date_col: str = "bar_date", key: str = "symbol", spread: int = 16) -> DataFrame:
-    """Hash-partition rows on (date, bucket of ``key``) before a write
-    partitioned by date: each date lands in at most ``spread`` tasks, so a
-    date gets a few large files rather than one small file from every task,
-    and no sampling pass is needed (a range partitioning would run the whole
-    upstream plan once more to sample it)."""
-    from pyspark.sql import functions as F
-    return df.repartition(F.col(date_col), F.pmod(F.hash(F.col(key)), F.lit(spread)))
+def cluster_for_partitions(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Cluster rows by the table's partition columns before a partitioned
+    write.  The rebalance hint lets adaptive execution size the shuffle: a
+    date becomes a few files of the advisory size instead of one small file
+    from every task, and a date too big for one task is split."""
+    return df.hint("rebalance", *partition_cols)
 
 
 def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet") -> DataFrame:
