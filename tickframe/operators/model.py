@@ -38,6 +38,7 @@ PRICE_AND_VOLUME = Preset(("price", "price_lag_1", "price_lag_2", "price_lag_3",
                            "volume", "volume_lag_1", "volume_lag_2", "volume_lag_3"), "volume_dir_label")
 
 KEYS = ("row_id", "symbol", "bar_ts")
+MAX_BROADCAST_GROUPS = 2_000_000   # per-group model rows (a few dozen doubles each)
 PENALTY = 0.005          # on the squared standardized coefficients
 SEED = 42
 
@@ -210,7 +211,7 @@ def _newton_step(params: pd.DataFrame, d: int, penalty: float) -> pd.DataFrame:
         n = r["n"]
         beta = np.asarray(r["beta"], dtype=float)
         if n == 0:
-            out.append((r.iloc[0], beta.tolist()))
+            out.append((r.iloc[0], beta.tolist(), 0.0))
             continue
         g = np.asarray(r["g"], dtype=float) / n
         h = np.asarray(r["h"], dtype=float).reshape(d + 1, d + 1) / n
@@ -222,20 +223,26 @@ def _newton_step(params: pd.DataFrame, d: int, penalty: float) -> pd.DataFrame:
             step = np.linalg.solve(h, g)
         except np.linalg.LinAlgError:
             step = np.linalg.lstsq(h, g, rcond=None)[0]
-        out.append((r.iloc[0], (beta - step).tolist()))
-    return pd.DataFrame(out, columns=[params.columns[0], "beta"])
+        out.append((r.iloc[0], (beta - step).tolist(), float(np.max(np.abs(step)))))
+    return pd.DataFrame(out, columns=[params.columns[0], "beta", "step"])
 
 
 def fit_logistic_by_group(train: DataFrame, group: str, d: int, penalty: float = PENALTY,
-                          iterations: int = 12) -> DataFrame:
+                          iterations: int = 25, tolerance: float = 1e-10) -> DataFrame:
     """Per group: ``group, beta`` with beta[0] the intercept and beta[1:]
     the coefficients on standardized features, plus the standardization
-    stats needed to score raw features (``m0..``, ``s0..``)."""
+    stats needed to score raw features (``m0..``, ``s0..``).  Stops when no
+    group's step exceeds ``tolerance`` (Newton converges in a few steps)."""
     spark = train.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     z, stats = _standardize(train, group, d)
     z = z.persist()
+    stats = stats.checkpoint()
+    # The per-group state is one small row per group; broadcast it to the
+    # training rows while the group count is within bound, so the rows are
+    # never shuffled by group (a hot group stays spread over all tasks).
+    small = stats.count() <= MAX_BROADCAST_GROUPS
     params = stats.select(group, F.array_repeat(F.lit(0.0), d + 1).alias("beta"))
     zs = [F.lit(1.0)] + [F.col("z")[j] for j in range(d)]
     for _ in range(iterations):
@@ -243,19 +250,23 @@ def fit_logistic_by_group(train: DataFrame, group: str, d: int, penalty: float =
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
         r = p - F.col("label")
         wgt = p * (F.lit(1.0) - p)
-        agg = z.join(params, group).groupBy(group).agg(
+        agg = z.join(F.broadcast(params) if small else params, group).groupBy(group).agg(
             F.first("beta").alias("beta"), F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(r * zs[j]) for j in range(d + 1)]).alias("g"),
             F.array(*[F.sum(wgt * zs[j] * zs[k]) for j in range(d + 1) for k in range(d + 1)]).alias("h"))
         params = agg.groupBy(group).applyInPandas(
-            lambda pdf: _newton_step(pdf, d, penalty), f"{group} string, beta array<double>").checkpoint()
+            lambda pdf: _newton_step(pdf, d, penalty),
+            f"{group} string, beta array<double>, step double").checkpoint()
+        largest = params.agg(F.max("step")).first()[0]
+        if largest is None or largest < tolerance:
+            break
     z.unpersist()
-    return params.join(stats, group)
+    return params.drop("step").join(stats, group)
 
 
 def score_by_group(rows: DataFrame, params: DataFrame, group: str, d: int) -> DataFrame:
     """Probability and class for rows using their group's standardized model."""
-    joined = rows.join(params, group)
+    joined = rows.join(params, group)  # one row per group: broadcast by size at run time
     zs = [F.when(F.col(f"s{j}") > 0, (F.col("features")[j] - F.col(f"m{j}")) / F.col(f"s{j}")).otherwise(0.0)
           for j in range(d)]
     eta = F.col("beta")[0] + reduce(lambda a, b: a + b, [F.col("beta")[j + 1] * zs[j] for j in range(d)])
