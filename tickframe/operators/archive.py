@@ -42,6 +42,18 @@ def valid_yyyymmdd(text: Column) -> Column:
                                    F.make_date(y, m, d)))
 
 
+def list_archive(spark, root: str) -> DataFrame:
+    """A recursive listing of ``root`` as ``path, modification_time, length``.
+
+    Uses the binary-file source for its listing only: ``content`` is never
+    selected, so no file is opened.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+             .select(F.regexp_replace("path", "^file:", "").alias("path"),
+                     F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length"))
+    return files
+
+
 def list_files(listing: DataFrame, root: str = "/arch") -> DataFrame:
     """Entries exactly ``<root>/YEAR_DIR/MONTH_DIR/sasdata/FILE_NAME``."""
     pattern = "^" + root.rstrip("/").replace(".", r"\.") + r"/([^/]+)/([^/]+)/sasdata/([^/]+)$"

@@ -89,7 +89,8 @@ def write_trade_files(lines: DataFrame, path: str, header=("SYMBOL", "DATE", "TI
 
     Range partitioning on (file, symbol, time) splits a large day over
     many tasks while keeping the part files of a day in order; the header
-    sorts before every data line of its file.
+    sorts before every data line of its file.  Only the days written are
+    replaced; other days already in ``path`` stay.
     """
     heads = lines.select("file_name").distinct().select(
         "file_name", F.lit(",".join(header)).alias("line"), F.lit(0).alias("_k"),
@@ -97,4 +98,5 @@ def write_trade_files(lines: DataFrame, path: str, header=("SYMBOL", "DATE", "TI
     body = lines.select("file_name", "line", F.lit(1).alias("_k"), "symbol", "ts")
     keys = ["file_name", "_k", "symbol", "ts"]
     ordered = heads.unionByName(body).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered.select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(path)
+    (ordered.select("file_name", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name").text(path))
