@@ -131,3 +131,18 @@ def test_training_rows_drop_first_three_and_last(spark):
     got = training_rows(vwap_bars(ticks_df(spark, rows))).toPandas()
     assert len(got) == 8 - 4
     assert set(got["volume10k"]) == {(100 + i) / 10000 for i in range(3, 7)}
+
+
+def test_suspect_prints_reasons(spark):
+    # Made-up prints for this test: a clean series plus one print of each fault.
+    rows = [("X", i, 10.0 + i / 100, 100) for i in range(20)]
+    rows += [("X", 30, None, 100), ("X", 31, 0.0, 100), ("X", 32, 10.0, 0), ("X", 33, 1005.0, 100),
+             ("X", 34, 0.9, 100), ("X", 35, 10.5, None)]
+    data = [(s, DAY, dt.datetime.combine(DAY, dt.time(9, 30)) + dt.timedelta(seconds=sec), p, z, 0,
+             1 if sec == 5 else 0, "", "N") for s, sec, p, z in rows]
+    df = spark.createDataFrame(data, "symbol string, trade_date date, ts timestamp_ntz, price double, size bigint, "
+                                     "g127 int, corr int, cond string, ex string")
+    from tickframe.operators.stats import suspect_prints
+    got = {(r["ts"].second, r["reason"]) for r in suspect_prints(df).collect()}
+    assert got == {(5, "corrected"), (30, "missing"), (31, "zero"), (32, "zero"), (33, "scale"), (34, "scale"),
+                   (35, "missing")}

@@ -169,3 +169,26 @@ SELECT symbol, trade_date, count(*) AS tick_count, CAST(coalesce(sum(size), 0) A
        END AS vwap
 FROM ticks GROUP BY symbol, trade_date
 """
+
+
+def suspect_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000) -> DataFrame:
+    """Trade rows unfit for bars, with the first reason that applies:
+    ``missing`` (NULL or NaN price, NULL size), ``zero`` (price or size not
+    above 0), ``corrected`` (corr above 0) or ``scale`` (price at least
+    ``factor`` times above or below the symbol's median price that day).
+
+    The daily medians come from a mergeable quantile sketch per symbol and
+    day, combined map-side, so a busy symbol-day is never gathered into
+    one task; the median table (one row per symbol and day) joins back.
+    """
+    price_ok = F.col("price").isNotNull() & ~F.isnan("price")
+    medians = (ticks.where(price_ok & (F.col("price") > 0))
+               .groupBy("symbol", "trade_date")
+               .agg(F.percentile_approx("price", 0.5, accuracy).alias("_median")))
+    joined = ticks.select(*TRADE_COLUMNS).join(medians, ["symbol", "trade_date"], "left")
+    reason = (F.when(~price_ok | F.col("size").isNull(), F.lit("missing"))
+               .when((F.col("price") <= 0) | (F.col("size") <= 0), F.lit("zero"))
+               .when(F.col("corr") > 0, F.lit("corrected"))
+               .when((F.col("price") >= F.col("_median") * factor) | (F.col("price") * factor <= F.col("_median")),
+                     F.lit("scale")))
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason")

@@ -174,3 +174,9 @@ def incremental_build_features(spark: SparkSession, folder: str,
     append_feature_days(spark, ticks.where(F.col("ts") >= F.lit(cutoff)), work, cutoff)
     stored = read_back(spark, os.path.join(work, "features"), FE.FEATURE_COLUMNS)
     return stored.where(F.col("bar_ts") >= F.lit(cutoff))
+
+
+def suspect_prints(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade rows unfit for bars (missing, zero, corrected or mis-scaled
+    prices), each with its reason."""
+    return S.suspect_prints(_ticks(spark, folder))
