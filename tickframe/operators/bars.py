@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.text import missing_to_null
 from tickframe.functions.time import floor_time, interval_seconds
 
 PRICE_SCALE = 10_000
@@ -28,8 +27,8 @@ def price_units(price: Column, scale: int = PRICE_SCALE) -> Column:
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks that can enter a bar: non-NULL, non-NaN price and non-NULL size."""
-    price = missing_to_null(F.col("price"))
-    return ticks.where(price.isNotNull() & F.col("size").isNotNull())
+    price = F.col("price")
+    return ticks.where(price.isNotNull() & ~F.isnan(price) & F.col("size").isNotNull())
 
 
 def bar_sums(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE,
