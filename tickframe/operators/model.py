@@ -301,15 +301,24 @@ def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float
     """Plain full-batch gradient descent on the log loss with a squared L2
     penalty and no intercept, step ``step / sqrt(t)``, stopping early when
     the weights move less than ``convergence_tol`` relative to their norm.
-    Each iteration is one aggregation of the gradient."""
+
+    Each iteration is one global aggregation of the gradient over the
+    persisted rows; only the weight vector lives on the driver.  Adaptive
+    execution is paused during the loop: a one-row global aggregate gains
+    nothing from re-planning, and the re-planning cost per iteration would
+    dominate the small jobs.
+    """
+    spark = train.sparkSession
     w = np.zeros(d)
-    data = train.select("features", "label").persist()
+    data = train.select(*[F.col("features")[j].alias(f"_x{j}") for j in range(d)], "label").persist()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for t in range(1, iterations + 1):
-            margin = reduce(lambda a, b: a + b, [F.lit(float(w[j])) * F.col("features")[j] for j in range(d)])
+            margin = reduce(lambda a, b: a + b, [F.lit(float(w[j])) * F.col(f"_x{j}") for j in range(d)])
             mult = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("label")
             row = data.agg(F.count(F.lit(1)).alias("n"),
-                           *[F.sum(mult * F.col("features")[j]).alias(f"g{j}") for j in range(d)]).first()
+                           *[F.sum(mult * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d)]).first()
             if not row["n"]:
                 break
             grad = np.array([row[f"g{j}"] for j in range(d)]) / row["n"]
@@ -319,5 +328,6 @@ def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float
             if np.linalg.norm(prev - w) < convergence_tol * max(np.linalg.norm(w), 1.0):
                 break
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
     return w.tolist()
