@@ -14,11 +14,11 @@ from tickframe.session import new_work_dir
 from tickframe.sources import tick_lines as TL
 from tickframe.sources.csv_io import export_trade_lines, read_training_csv, write_csv, write_trade_files
 from tickframe.sources.sinks import read_back, replace_partitions, write_table
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, spread_over_cores
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tick_lines")
+    return spread_over_cores(read_table(spark, folder, "tick_lines"))
 
 
 def trades_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
