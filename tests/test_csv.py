@@ -156,3 +156,12 @@ def test_ingest_rerun_leaves_tables_unchanged(spark):
     csv_jobs.ingest_lines(lines, trades, quarantine)
     assert_same_rows(spark.read.parquet(trades).toPandas(), first[0])
     assert_same_rows(spark.read.parquet(quarantine).toPandas(), first[1])
+
+
+def test_text_files_read_as_numbered_lines(spark, tmp_path):
+    path = tmp_path / "ct_20110502_s00.csv"
+    path.write_text("\n".join(ODD_LINES) + "\n")
+    got = TL.read_text_lines(spark, str(path)).toPandas()
+    expected = pd.DataFrame([("ct_20110502_s00.csv", i + 1, t) for i, t in enumerate(ODD_LINES)],
+                            columns=["file_name", "line_no", "line"])
+    assert_same_rows(got, expected)

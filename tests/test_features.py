@@ -27,6 +27,7 @@ def ticks_df(spark, rows, day=DAY):
     return spark.createDataFrame(data, TICK_SCHEMA).repartition(3)
 
 
+# Made-up ticks for this test: (symbol, second, price, size).
 HAND = [("X", 0, 10, 100), ("X", 0, 12, 300), ("X", 1, 11, 200), ("X", 5, 11, 500), ("X", 6, 13, 500),
         ("X", 9, 12, 100), ("Y", 0, 50, 10), ("Y", 2, 51, 0)]
 

@@ -168,8 +168,10 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
 
     Each file is read whole by one task (``wholetext``) so line numbers are
     exact; daily trade files are the unit of work, as in the conversion job.
+    A single file must stay under the 2 GiB limit of one text value.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value"))
-    parts = files.select("file_name", F.posexplode(F.split("value", "\r?\n", -1)).alias("pos", "line"))
+    body = F.regexp_replace("value", "\r?\n$", "")  # a final line end closes the last line
+    parts = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
     return parts.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
