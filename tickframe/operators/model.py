@@ -331,3 +331,62 @@ def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         data.unpersist()
     return w.tolist()
+
+
+# Oracle statements for tests, over the training table registered as
+# ``model_rows``.
+_COMPLETE_DEFAULT_SQL = " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in (*DEFAULT.features, DEFAULT.label))
+
+SELECT_XY_SQL = """
+SELECT row_id, symbol, bar_ts, price, price_lag_1, price_lag_2, volume10k, volume10k_lag_1,
+       CAST(volume_dir_label AS DOUBLE) AS label
+FROM model_rows
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT row_id, symbol, bar_ts, bucket, bucket < 20 AS is_test
+FROM (SELECT *, CAST(CAST(('0x' || substr(md5(symbol || '|' || strftime(bar_ts, '%Y-%m-%d %H:%M:%S') || '|42'),
+                                         1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket
+      FROM model_rows) t
+"""
+
+TRAIN_TEST_SPLIT_BY_TIME_SQL = """
+SELECT row_id, symbol, bar_ts,
+       rank() OVER (PARTITION BY symbol ORDER BY bar_ts) - 1 >= floor(0.8 * count(*) OVER (PARTITION BY symbol))
+         AS is_test
+FROM model_rows
+"""
+
+_RULE_SCORES_SQL = f"""
+SELECT CAST(volume_dir_label AS INTEGER) AS label, CAST(volume10k < volume10k_lag_1 AS INTEGER) AS prediction
+FROM model_rows WHERE {_COMPLETE_DEFAULT_SQL}
+"""
+
+ACCURACY_SQL = f"""
+SELECT count(*) AS rows, coalesce(avg(CAST(label = prediction AS DOUBLE)), 0.0) AS accuracy
+FROM ({_RULE_SCORES_SQL}) s
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+                  count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+                  count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+                  count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn
+           FROM ({_RULE_SCORES_SQL}) s),
+k AS (SELECT '0' AS class, tn AS hit, tn + fn AS predicted, tn + fp AS support FROM c
+      UNION ALL SELECT '1', tp, tp + fp, tp + fn FROM c),
+m AS (SELECT class, support,
+             CASE WHEN predicted = 0 THEN 0.0 ELSE hit / predicted END AS precision,
+             CASE WHEN support = 0 THEN 0.0 ELSE hit / support END AS recall FROM k),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+      FROM m)
+SELECT class, precision, recall, f1, support FROM f
+UNION ALL
+SELECT 'weighted',
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(precision * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(recall * support) / sum(support) END,
+       CASE WHEN sum(support) = 0 THEN 0.0 ELSE sum(f1 * support) / sum(support) END,
+       sum(support)
+FROM f
+"""
