@@ -21,7 +21,12 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
+    """A scale's folder; the folder of odd rows falls back to sf0.01 when
+    the data root has none."""
+    path = os.path.join(DATA_ROOT, scale)
+    if scale == "odd" and not os.path.isdir(path):
+        return os.path.join(DATA_ROOT, "sf0.01")
+    return path
 
 
 @pytest.fixture(scope="session")
