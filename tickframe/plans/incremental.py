@@ -52,7 +52,7 @@ def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
     """
     if cutoff != dt.datetime.combine(cutoff.date(), dt.time()):
         raise ValueError("cutoff must fall on a midnight, the feature table's partition edge")
-    new_bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff)))
+    new_bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff))).persist()
     bars_path = os.path.join(work, "bars")
     history = spark.read.parquet(bars_path).where(F.col("bar_date") < F.lit(cutoff.date()))
     context = last_bars_before(history, cutoff, n)
@@ -60,3 +60,4 @@ def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
     replace_partitions(_with_date(features.select(*FEATURE_COLUMNS)),
                        os.path.join(work, "features"), ["bar_date"])
     replace_partitions(_with_date(new_bars), bars_path, ["bar_date"])
+    new_bars.unpersist()
