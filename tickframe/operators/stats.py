@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.text import scrub_text
-from tickframe.operators.bars import VWAP_BARS_SQL, bar_sums
+from tickframe.functions.time import floor_time
+from tickframe.operators.bars import VWAP_BARS_SQL
 
 TRADE_COLUMNS = ["symbol", "trade_date", "ts", "price", "size", "g127", "corr", "cond", "ex"]
 
@@ -83,19 +84,21 @@ def bar_counts_by_symbol(ticks: DataFrame, bars: DataFrame, features: DataFrame)
 def daily_counts(ticks: DataFrame) -> DataFrame:
     """Per trade date: active symbols, rows, shares and one-second bars.
 
-    Ticks are first reduced to one row per date and symbol (map-side
-    combined), so the distinct-symbol count needs no second pass over ticks.
+    One scan: ticks are reduced map-side to one row per date, symbol and
+    second, then rolled up to symbols and to dates.  A second is a bar when
+    it holds a tick with a price and a size; a trade's time falls on its
+    trade date, so each bar belongs to exactly one date.
     """
-    per_symbol = ticks.groupBy("trade_date", "symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("size").alias("v"))
-    day = per_symbol.groupBy("trade_date").agg(
+    usable = F.col("price").isNotNull() & ~F.isnan("price") & F.col("size").isNotNull()
+    fine = ticks.groupBy("trade_date", "symbol", floor_time("ts").alias("bar_ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("v"), F.count(F.when(usable, 1)).alias("u"))
+    is_bar = (F.col("u") > 0) & F.col("bar_ts").isNotNull() & (F.to_date("bar_ts") == F.col("trade_date"))
+    per_symbol = fine.groupBy("trade_date", "symbol").agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v"), F.count(F.when(is_bar, 1)).alias("bars"))
+    return per_symbol.groupBy("trade_date").agg(
         F.count("symbol").alias("symbols"), F.sum("n").alias("tick_count"),
-        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("volume"))
-    bars = (bar_sums(ticks).groupBy(F.to_date("bar_ts").alias("trade_date"))
-            .agg(F.count(F.lit(1)).alias("bar_count")))
-    return (day.join(bars, "trade_date", "left")
-               .select("trade_date", "symbols", "tick_count", "volume",
-                       F.coalesce("bar_count", F.lit(0)).cast("bigint").alias("bar_count")))
+        F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("volume"),
+        F.sum("bars").cast("bigint").alias("bar_count"))
 
 
 def scrubbed_symbols(ticks: DataFrame) -> DataFrame:
