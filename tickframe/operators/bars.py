@@ -45,6 +45,18 @@ def bar_sums(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE,
                   F.sum("size").alias("volume")))
 
 
+def bar_sums_with_counts(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE) -> DataFrame:
+    """Per symbol and bar: all rows (``n``), usable rows (``u``) and the VWAP
+    sums over usable rows, from one scan; bars are the rows with ``u > 0``."""
+    width = interval_seconds(interval)
+    price = F.col("price")
+    usable = price.isNotNull() & ~F.isnan(price) & F.col("size").isNotNull()
+    return ticks.groupBy("symbol", floor_time("ts", width).alias("bar_ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(usable, 1)).alias("u"),
+        F.sum(F.when(usable, price_units(price, scale) * F.col("size"))).alias("value_units"),
+        F.sum(F.when(usable, F.col("size"))).alias("volume"))
+
+
 def vwap_from_sums(value_units: Column, volume: Column, scale: int = PRICE_SCALE) -> Column:
     """Volume-weighted price from summed units; NULL when volume is 0."""
     return F.when(volume != 0, value_units.cast("double") / (volume * F.lit(scale)).cast("double"))

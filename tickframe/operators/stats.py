@@ -70,9 +70,14 @@ def symbol_tick_counts(ticks: DataFrame) -> DataFrame:
 
 
 def bar_counts_by_symbol(ticks: DataFrame, bars: DataFrame, features: DataFrame) -> DataFrame:
-    """Per symbol: ticks, bars and complete feature rows (0 when none).
-    All three sides are one row per symbol."""
-    tc = symbol_tick_counts(ticks)
+    """Per symbol: ticks, bars and complete feature rows (0 when none)."""
+    return bar_counts_from(symbol_tick_counts(ticks), bars, features)
+
+
+def bar_counts_from(tick_counts: DataFrame, bars: DataFrame, features: DataFrame) -> DataFrame:
+    """Joins per-symbol tick counts with bar and feature-row counts; all
+    three sides are one row per symbol."""
+    tc = tick_counts
     bc = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bar_count"))
     fc = features.groupBy("symbol").agg(F.count(F.lit(1)).alias("feature_rows"))
     return (tc.join(bc, "symbol", "left").join(fc, "symbol", "left")
