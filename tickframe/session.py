@@ -77,15 +77,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs pickle
     their functions by module reference).  The package is zipped once per
     application into the shared checkpoint folder and added with
-    ``addPyFile``; nothing happens when workers can already import it."""
+    ``addPyFile``."""
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    import shutil
+    import io
+    import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(new_work_dir(spark, "pyfiles"), "tickframe")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir),
-                                  base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = os.path.join(new_work_dir(spark, "pyfiles"), "tickframe.zip")
+    if "://" in target and not target.startswith("file:"):
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(target)
+        out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            out.write(bytearray(buf.getvalue()))
+        finally:
+            out.close()
+    else:
+        with open(target, "wb") as fh:
+            fh.write(buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
