@@ -299,8 +299,9 @@ def per_symbol_accuracy(rows: DataFrame, preset: Preset = DEFAULT, seed: int = S
 def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float = 1.0,
                     reg: float = 0.01, convergence_tol: float = 0.001) -> list[float]:
     """Plain full-batch gradient descent on the log loss with a squared L2
-    penalty and no intercept, step ``step / sqrt(t)``, stopping early when
-    the weights move less than ``convergence_tol`` relative to their norm.
+    penalty and no intercept, step ``step / sqrt(t)``, stopping early (from
+    the second step on) when the weights move less than ``convergence_tol``
+    relative to their norm.
 
     Each iteration is one global aggregation of the gradient over the
     persisted rows; only the weight vector lives on the driver.  Adaptive
@@ -325,7 +326,7 @@ def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float
             eta = step / math.sqrt(t)
             prev = w
             w = w * (1.0 - eta * reg) - eta * grad
-            if np.linalg.norm(prev - w) < convergence_tol * max(np.linalg.norm(w), 1.0):
+            if t > 1 and np.linalg.norm(prev - w) < convergence_tol * max(np.linalg.norm(w), 1.0):
                 break
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
