@@ -144,3 +144,21 @@ def test_assembled_rows_are_complete(spark):
     got = M.assemble_features(rows)
     assert got.where(F.exists("features", lambda v: F.isnan(v) | v.isNull())).count() == 0
     assert got.where(F.col("label").isNull()).count() == 0
+
+
+def test_train_and_evaluate_matches_brute_force(spark):
+    rows = read_table(spark, data_dir("sf0.01"), "model_rows")
+    got = {r["class"]: r for r in M.train_and_evaluate(spark, rows).collect()}
+    pdf = M.hash_split(M.assemble_features(rows)).toPandas()
+    x = np.array(pdf["features"].tolist())
+    y = pdf["label"].to_numpy()
+    test = pdf["is_test"].to_numpy()
+    beta = penalized_optimum(x[~test], y[~test])
+    prob = 1 / (1 + np.exp(-(np.column_stack([np.ones(test.sum()), x[test]]) @ beta)))
+    pred = (prob > 0.5).astype(int)
+    lab = y[test].astype(int)
+    acc = (pred == lab).mean()
+    assert got["1"]["accuracy"] == pytest.approx(acc, rel=0.02)
+    tp = ((pred == 1) & (lab == 1)).sum()
+    assert got["1"]["precision"] == pytest.approx(tp / max((pred == 1).sum(), 1), rel=0.02)
+    assert got["weighted"]["support"] == test.sum()
