@@ -147,3 +147,15 @@ def test_suspect_prints_reasons(spark):
     got = {(r["ts"].second, r["reason"]) for r in suspect_prints(df).collect()}
     assert got == {(5, "corrected"), (30, "missing"), (31, "zero"), (32, "zero"), (33, "scale"), (34, "scale"),
                    (35, "missing")}
+
+
+def test_clean_bars_leave_out_flagged_prints(spark):
+    # Made-up prints for this test: one bar holds a print 100 times too high.
+    rows = [("X", i, 10.0, 100) for i in range(10)] + [("X", 3, 1000.0, 100)]
+    data = [(s, DAY, dt.datetime.combine(DAY, dt.time(9, 30)) + dt.timedelta(seconds=sec), p, z, 0, 0, "", "N")
+            for s, sec, p, z in rows]
+    df = spark.createDataFrame(data, "symbol string, trade_date date, ts timestamp_ntz, price double, size bigint, "
+                                     "g127 int, corr int, cond string, ex string")
+    from tickframe.operators.stats import clean_prints
+    bars = vwap_bars(clean_prints(df)).collect()
+    assert len(bars) == 10 and {b["price"] for b in bars} == {10.0} and {b["volume"] for b in bars} == {100}

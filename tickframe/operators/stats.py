@@ -186,16 +186,9 @@ FROM ticks GROUP BY symbol, trade_date
 """
 
 
-def suspect_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000) -> DataFrame:
-    """Trade rows unfit for bars, with the first reason that applies:
-    ``missing`` (NULL or NaN price, NULL size), ``zero`` (price or size not
-    above 0), ``corrected`` (corr above 0) or ``scale`` (price at least
-    ``factor`` times above or below the symbol's median price that day).
-
-    The daily medians come from a mergeable quantile sketch per symbol and
-    day, combined map-side, so a busy symbol-day is never gathered into
-    one task; the median table (one row per symbol and day) joins back.
-    """
+def flag_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000) -> DataFrame:
+    """Every trade row with ``reason`` (NULL for a clean print); see
+    :func:`suspect_prints` for the rules."""
     price_ok = F.col("price").isNotNull() & ~F.isnan("price")
     medians = (ticks.where(price_ok & (F.col("price") > 0))
                .groupBy("symbol", "trade_date")
@@ -206,4 +199,22 @@ def suspect_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000)
                .when(F.col("corr") > 0, F.lit("corrected"))
                .when((F.col("price") >= F.col("_median") * factor) | (F.col("price") * factor <= F.col("_median")),
                      F.lit("scale")))
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*TRADE_COLUMNS, "reason")
+    return joined.withColumn("reason", reason).select(*TRADE_COLUMNS, "reason")
+
+
+def clean_prints(ticks: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The trade rows :func:`suspect_prints` does not flag."""
+    return flag_prints(ticks, factor).where(F.col("reason").isNull()).select(*TRADE_COLUMNS)
+
+
+def suspect_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000) -> DataFrame:
+    """Trade rows unfit for bars, with the first reason that applies:
+    ``missing`` (NULL or NaN price, NULL size), ``zero`` (price or size not
+    above 0), ``corrected`` (corr above 0) or ``scale`` (price at least
+    ``factor`` times above or below the symbol's median price that day).
+
+    The daily medians come from a mergeable quantile sketch per symbol and
+    day, combined map-side, so a busy symbol-day is never gathered into
+    one task; the median table (one row per symbol and day) joins back.
+    """
+    return flag_prints(ticks, factor, accuracy).where(F.col("reason").isNotNull())

@@ -183,3 +183,9 @@ def suspect_prints(spark: SparkSession, folder: str) -> DataFrame:
     """Trade rows unfit for bars (missing, zero, corrected or mis-scaled
     prices), each with its reason."""
     return S.suspect_prints(_ticks(spark, folder))
+
+
+def clean_vwap_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One-second VWAP bars over clean prints only: no missing, zero,
+    corrected or mis-scaled prices."""
+    return B.vwap_bars(S.clean_prints(_ticks(spark, folder)))
