@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.series import series_position
 from tickframe.session import checkpoint_root, ship_package
+from tickframe.sources.tables import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def time_split(df: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     ranked = series_position(df, order=("bar_ts",), name="_rank", method="rank")
     counts = df.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.lit(1.0 - test_fraction) * F.col("_n"))
-    return (ranked.join(counts, "symbol")
+    return (ranked.join(broadcast_if_small(counts), "symbol")
                   .withColumn("is_test", (F.col("_rank") - 1) >= cut).drop("_rank", "_n"))
 
 

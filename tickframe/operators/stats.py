@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.text import scrub_text
 from tickframe.functions.time import floor_time
 from tickframe.operators.bars import VWAP_BARS_SQL
+from tickframe.sources.tables import broadcast_if_small
 
 TRADE_COLUMNS = ["symbol", "trade_date", "ts", "price", "size", "g127", "corr", "cond", "ex"]
 
@@ -193,7 +194,7 @@ def flag_prints(ticks: DataFrame, factor: float = 10.0, accuracy: int = 1000) ->
     medians = (ticks.where(price_ok & (F.col("price") > 0))
                .groupBy("symbol", "trade_date")
                .agg(F.percentile_approx("price", 0.5, accuracy).alias("_median")))
-    joined = ticks.select(*TRADE_COLUMNS).join(medians, ["symbol", "trade_date"], "left")
+    joined = ticks.select(*TRADE_COLUMNS).join(broadcast_if_small(medians), ["symbol", "trade_date"], "left")
     reason = (F.when(~price_ok | F.col("size").isNull(), F.lit("missing"))
                .when((F.col("price") <= 0) | (F.col("size") <= 0), F.lit("zero"))
                .when(F.col("corr") > 0, F.lit("corrected"))
