@@ -69,3 +69,24 @@ def test_top_symbols_rank_by_volume(spark):
     vol = ticks.groupby("symbol")["size"].sum().astype(np.int64)
     order = sorted(vol.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert list(got["symbol"]) == [s for s, _ in order]
+
+
+def test_incremental_append_is_idempotent_and_keeps_old_rows(spark, tmp_path):
+    import datetime as dt
+    import os
+    from pyspark.sql import functions as F
+    from tickframe.operators.features import FEATURE_COLUMNS, build_features
+    from tickframe.plans.incremental import append_feature_days, initial_feature_tables
+    ticks = read_table(spark, data_dir("sf0.001"), "ticks")
+    cutoff = dt.datetime(2011, 6, 1)
+    work = str(tmp_path)
+    initial_feature_tables(spark, ticks.where(F.col("ts") < F.lit(cutoff)), work)
+    before = spark.read.parquet(os.path.join(work, "features")).select(*FEATURE_COLUMNS).toPandas()
+    for _ in range(2):
+        append_feature_days(spark, ticks.where(F.col("ts") >= F.lit(cutoff)), work, cutoff)
+    stored = spark.read.parquet(os.path.join(work, "features")).select(*FEATURE_COLUMNS)
+    old = stored.where(F.col("bar_ts") < F.lit(cutoff)).toPandas()
+    new = stored.where(F.col("bar_ts") >= F.lit(cutoff)).toPandas()
+    assert_same_rows(old, before)
+    expected = build_features(ticks).where(F.col("bar_ts") >= F.lit(cutoff)).toPandas()
+    assert_same_rows(new, expected)
