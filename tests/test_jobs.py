@@ -90,3 +90,15 @@ def test_incremental_append_is_idempotent_and_keeps_old_rows(spark, tmp_path):
     assert_same_rows(old, before)
     expected = build_features(ticks).where(F.col("bar_ts") >= F.lit(cutoff)).toPandas()
     assert_same_rows(new, expected)
+
+
+def test_trade_day_upsert_twice_gives_the_same_table(spark, tmp_path):
+    from tickframe.sources.sinks import replace_partitions, write_table
+    folder = data_dir("sf0.001")
+    path = str(tmp_path / "trades")
+    write_table(read_table(spark, folder, "ticks").select(*TRADE_COLUMNS), path, partition_by=["trade_date"])
+    batch = TL.good_trades(read_table(spark, folder, "tick_lines")).select(*TRADE_COLUMNS)
+    replace_partitions(batch, path, ["trade_date"])
+    once = spark.read.parquet(path).select(*TRADE_COLUMNS).toPandas()
+    replace_partitions(batch, path, ["trade_date"])
+    assert_same_rows(spark.read.parquet(path).select(*TRADE_COLUMNS).toPandas(), once)
