@@ -63,10 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "tickframe", f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = "/".join([checkpoint_root(spark).rstrip("/"), "tickframe", f"{label}-{uuid.uuid4().hex[:12]}"])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
@@ -92,17 +91,12 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    target = os.path.join(new_work_dir(spark, "pyfiles"), "tickframe.zip")
-    if "://" in target and not target.startswith("file:"):
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(target)
-        out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
-        try:
-            out.write(bytearray(buf.getvalue()))
-        finally:
-            out.close()
-    else:
-        with open(target, "wb") as fh:
-            fh.write(buf.getvalue())
+    target = new_work_dir(spark, "pyfiles") + "/tickframe.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     _SHIPPED.add(key)
