@@ -30,7 +30,7 @@ from tickframe.sources.tables import read_table
 PIECE_CHARS = 1 << 16
 FIRST_WINDOW = 64
 # Words kept per worker process; the store starts anew when it is full.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 500_000
 RESULT = "ids array<int>, decoded string"
 
 Piece = tuple[int, int, list[tuple[int, int, int]]]
@@ -106,17 +106,17 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer, self.known = load(vocabulary), {}
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for text in texts:
-            # Rarer white space stays inside words, where the tokenizer drops it.
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words) - self.known.keys())
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = found.ids
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        # Rarer white space stays inside words, where the tokenizer drops it.
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = found.ids
+        get = self.known.__getitem__
+        return [list(chain.from_iterable(map(get, words))) for words in split]
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
@@ -138,7 +138,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                ids = list(encoder.encode(part.text))
+                ids = encoder.encode(part.text)
                 yield pd.DataFrame({
                     "doc_id": part.doc_id, "ids": [np.array(x, np.int32) for x in ids],
                     "decoded": encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)})
