@@ -94,6 +94,18 @@ def join_tree(tokenizer: Tokenizer, text: str, pieces: list[Piece]) -> list[int]
     return [t[0] for t in pieces[0][2]]
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts of a word that are encoded apart: letters, and marks at the end.
+
+    Capitals give the same ids as small letters.  Letters from U+0300 on may
+    combine with others once they are small, so such words stay as they are.
+    """
+    letters = word.rstrip(".,;:!?|&%$#*)")
+    if not letters.isalpha() or not letters.isascii() and (max(letters) >= "\u0300" or "\u0130" in letters):
+        return (word,)
+    return (letters.lower(),) if letters == word else (letters.lower(), word[len(letters):])
+
+
 @lru_cache(1)
 def word_encoder(vocabulary: str) -> WordEncoder:
     """One encoder per worker process, so later tasks know earlier words."""
@@ -112,9 +124,14 @@ class WordEncoder:
         words = set(chain.from_iterable(split))
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
+        # A word is looked up by its letters in lower case and its final marks.
+        new = {w: _parts(w) for w in words if w not in self.known}
+        parts = list({p for pair in new.values() for p in pair if p not in self.known})
+        # Tuples of numbers, unlike lists, are nothing to the garbage collector.
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = tuple(found.ids)
+        for word, pair in new.items():
+            self.known[word] = self.known[pair[0]] if len(pair) == 1 else self.known[pair[0]] + self.known[pair[1]]
         get = self.known.__getitem__
         return [list(chain.from_iterable(map(get, words))) for words in split]
 
