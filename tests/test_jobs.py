@@ -71,25 +71,23 @@ def test_top_symbols_rank_by_volume(spark):
     assert list(got["symbol"]) == [s for s, _ in order]
 
 
-def test_incremental_append_is_idempotent_and_keeps_old_rows(spark, tmp_path):
+def test_incremental_appends_give_the_whole_feature_table(spark, tmp_path):
+    """Two appends, each run twice, complete the table, held-back last rows
+    included, and leave the files of earlier batches alone."""
     import datetime as dt
-    import os
     from pyspark.sql import functions as F
     from tickframe.operators.features import FEATURE_COLUMNS, build_features
     from tickframe.plans.incremental import append_feature_days, initial_feature_tables
     ticks = read_table(spark, data_dir("sf0.001"), "ticks")
-    cutoff = dt.datetime(2011, 6, 1)
-    work = str(tmp_path)
-    initial_feature_tables(spark, ticks.where(F.col("ts") < F.lit(cutoff)), work)
-    before = spark.read.parquet(os.path.join(work, "features")).select(*FEATURE_COLUMNS).toPandas()
-    for _ in range(2):
-        append_feature_days(spark, ticks.where(F.col("ts") >= F.lit(cutoff)), work, cutoff)
-    stored = spark.read.parquet(os.path.join(work, "features")).select(*FEATURE_COLUMNS)
-    old = stored.where(F.col("bar_ts") < F.lit(cutoff)).toPandas()
-    new = stored.where(F.col("bar_ts") >= F.lit(cutoff)).toPandas()
-    assert_same_rows(old, before)
-    expected = build_features(ticks).where(F.col("bar_ts") >= F.lit(cutoff)).toPandas()
-    assert_same_rows(new, expected)
+    cuts = [dt.datetime(2011, 5, 20), dt.datetime(2011, 6, 1)]
+    initial_feature_tables(spark, ticks.where(F.col("ts") < F.lit(cuts[0])), str(tmp_path))
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "features").rglob("*.parquet")}
+    for cut, end in zip(cuts, [cuts[1], dt.datetime(2012, 1, 1)]):
+        for _ in range(2):
+            append_feature_days(spark, ticks.where((F.col("ts") >= F.lit(cut)) & (F.col("ts") < F.lit(end))), str(tmp_path), cut)
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
+    stored = spark.read.parquet(str(tmp_path / "features")).select(*FEATURE_COLUMNS).toPandas()
+    assert_same_rows(stored, build_features(ticks).toPandas())
 
 
 def test_trade_day_upsert_twice_gives_the_same_table(spark, tmp_path):

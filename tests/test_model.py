@@ -129,7 +129,7 @@ def test_linear_fit_matches_least_squares(spark):
 
 def test_gradient_descent_matches_plain_loop(spark):
     df, rows = planted(spark, n=300, symbols=("A",))
-    w = M.fit_logistic_gd(M.assemble_features(df), 5, iterations=5)
+    w = M.fit_logistic_gd(M.assemble_features(df), iterations=5)
     x = np.array([r[3:8] for r in rows])
     y = np.array([r[8] for r in rows])
     ref = np.zeros(5)

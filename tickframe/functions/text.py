@@ -46,11 +46,17 @@ def csv_quote(s) -> Column:
 def shortest_decimal(x) -> Column:
     """A double as the shortest decimal that reads back to it, never in
     exponent form and with at least one digit after the point."""
-    c = _col(x)
-    plain = c.cast("string")
-    widened = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", "")
-    widened = F.regexp_replace(widened, r"\.$", ".0")
-    return F.when(plain.contains("E") & (F.abs(c) < F.lit(1e20)), widened).otherwise(plain)
+    plain = _col(x).cast("string")
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, first, more = (F.regexp_extract(plain, form, i) for i in (1, 2, 3))
+    shift = F.regexp_extract(plain, form, 4).try_cast("int")
+    digits = F.concat(first, F.when(more != "0", more).otherwise(""))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    # The point moves right by the exponent, past zeros if the digits run out.
+    filled = F.concat(digits, F.repeat(F.lit("0"), shift + 1 - F.length(digits)))
+    rest = F.substr(filled, shift + 2)
+    large = F.concat(sign, F.substr(filled, F.lit(1), shift + 1), F.lit("."), F.when(rest != "", rest).otherwise("0"))
+    return F.when(shift < 0, small).when(shift >= 0, large).otherwise(plain)
 
 
 def whole_number(text, type_name: str = "bigint") -> Column:

@@ -19,25 +19,31 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Days from 1960-01-01 to the first and past the last date of years 1 to 9999.
+FIRST_DAY, END_DAY = -715510, 2936550
+
+
 def sas_date(days) -> Column:
-    """Days since 1960-01-01 (possibly fractional) to a date; floors first."""
+    """Days since 1960-01-01 (possibly fractional) to a date; floors first.
+    NULL outside the years 1 to 9999."""
     d = _col(days)
-    return F.when(d.isNotNull() & ~F.isnan(d),
-                  F.date_add(F.lit(SAS_EPOCH_DATE).cast("date"), F.floor(d).cast("int")))
+    return F.when((d >= FIRST_DAY) & (d < END_DAY),
+                  F.date_add(F.lit(SAS_EPOCH_DATE).cast("date"), F.floor(d).try_cast("int")))
 
 
 def sas_datetime(seconds) -> Column:
-    """Seconds since 1960-01-01 00:00:00 to a timestamp, to the microsecond."""
+    """Seconds since 1960-01-01 00:00:00 to a timestamp, to the microsecond.
+    NULL outside the years 1 to 9999."""
     s = _col(seconds)
-    micros = F.bround(s * F.lit(1_000_000.0)).cast("bigint")
-    return F.when(s.isNotNull() & ~F.isnan(s),
+    micros = F.bround(s * F.lit(1_000_000.0)).try_cast("bigint")
+    return F.when((s >= FIRST_DAY * SECONDS_PER_DAY) & (s < END_DAY * SECONDS_PER_DAY),
                   F.timestamp_add("MICROSECOND", micros, F.lit(SAS_EPOCH_TS).cast("timestamp_ntz")))
 
 
 def sas_time(seconds) -> Column:
     """Seconds to a time of day in [0, 86400), wrapping at midnight."""
     s = _col(seconds)
-    return F.when(s.isNotNull() & ~F.isnan(s), F.pmod(s, F.lit(float(SECONDS_PER_DAY))))
+    return F.when(F.abs(s) < float("inf"), F.pmod(s, F.lit(float(SECONDS_PER_DAY))))
 
 
 # Trade-time text comes in four written forms: the Python repr of a time with

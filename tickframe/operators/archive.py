@@ -72,7 +72,7 @@ def filter_trade_files(listing: DataFrame) -> DataFrame:
 def parse_file_path(listing: DataFrame) -> DataFrame:
     """Name, stem, output name, trade date and archive year of each path."""
     name = file_name("path")
-    year_dir = F.element_at(F.split("path", "/"), 3)
+    year_dir = F.try_element_at(F.split("path", "/"), F.lit(3))
     year_text = F.regexp_extract(year_dir, r"^taq\.(\d{4})", 1)
     return listing.select(
         "path", name.alias("file_name"), file_stem(name).alias("file_stem"),

@@ -5,9 +5,10 @@ aggregation combines ticks map-side, so only one partial row per symbol and
 bar leaves each task; a hot symbol is spread over every task that read it.
 
 Prices are summed as integer price units (ten-thousandths of a dollar by
-default) times shares.  Integer sums do not depend on the order in which
-ticks arrive, so a bar's price is bit-for-bit the same whatever the
-partitioning.
+default) times shares, and what finer prices have beyond that in a second sum.
+Integer sums do not depend on the order in which ticks arrive, and the second
+sum is exactly 0 for prices of up to four decimals, so the price of such a bar
+is bit-for-bit the same whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -18,11 +19,18 @@ from pyspark.sql import functions as F
 from tickframe.functions.time import floor_time, interval_seconds
 
 PRICE_SCALE = 10_000
+MAX_WHOLE_PRICE = 1e7
 
 
 def price_units(price: Column, scale: int = PRICE_SCALE) -> Column:
-    """Price in whole units of ``1/scale`` dollar."""
-    return F.round(price * F.lit(float(scale))).cast("bigint")
+    """Price in whole units of ``1/scale`` dollar; 0 for prices too high to
+    be summed as whole numbers."""
+    return F.when(F.abs(price) < MAX_WHOLE_PRICE, F.round(price * F.lit(float(scale))).try_cast("bigint")).otherwise(0)
+
+
+def price_rest(price: Column, scale: int = PRICE_SCALE) -> Column:
+    """What :func:`price_units` leaves of a price, in dollars."""
+    return price - price_units(price, scale) / F.lit(float(scale))
 
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
@@ -33,7 +41,8 @@ def usable_ticks(ticks: DataFrame) -> DataFrame:
 
 def bar_sums(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE,
              keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """Per key and bar: ``value_units`` = sum(units * size) and ``volume``.
+    """Per key and bar: ``value_units`` = sum(units * size), ``value_rest``
+    (dollars times shares that whole units leave) and ``volume``.
 
     These additive sums are what incremental and streaming jobs keep, since
     partial sums merge by plain addition.
@@ -42,6 +51,7 @@ def bar_sums(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE,
     t = usable_ticks(ticks)
     return (t.groupBy(*[F.col(k) for k in keys], floor_time("ts", width).alias("bar_ts"))
              .agg(F.sum(price_units(F.col("price"), scale) * F.col("size")).alias("value_units"),
+                  F.sum(price_rest(F.col("price"), scale) * F.col("size")).alias("value_rest"),
                   F.sum("size").alias("volume")))
 
 
@@ -54,12 +64,16 @@ def bar_sums_with_counts(ticks: DataFrame, interval="1 second", scale: int = PRI
     return ticks.groupBy("symbol", floor_time("ts", width).alias("bar_ts")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(usable, 1)).alias("u"),
         F.sum(F.when(usable, price_units(price, scale) * F.col("size"))).alias("value_units"),
+        F.sum(F.when(usable, price_rest(price, scale) * F.col("size"))).alias("value_rest"),
         F.sum(F.when(usable, F.col("size"))).alias("volume"))
 
 
-def vwap_from_sums(value_units: Column, volume: Column, scale: int = PRICE_SCALE) -> Column:
-    """Volume-weighted price from summed units; NULL when volume is 0."""
-    return F.when(volume != 0, value_units.cast("double") / (volume * F.lit(scale)).cast("double"))
+def vwap_from_sums(volume: str = "volume", scale: int = PRICE_SCALE) -> Column:
+    """Volume-weighted price from the columns of :func:`bar_sums`; NULL when
+    ``volume`` is 0."""
+    shares = F.col(volume)
+    whole = F.col("value_units").cast("double") / (shares * F.lit(scale)).cast("double")
+    return F.when(shares != 0, whole + F.col("value_rest") / shares)
 
 
 def vwap_bars(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE) -> DataFrame:
@@ -70,7 +84,7 @@ def vwap_bars(ticks: DataFrame, interval="1 second", scale: int = PRICE_SCALE) -
     """
     sums = bar_sums(ticks, interval, scale)
     return sums.select("symbol", "bar_ts",
-                       vwap_from_sums(F.col("value_units"), F.col("volume"), scale).alias("price"),
+                       vwap_from_sums(scale=scale).alias("price"),
                        "volume")
 
 

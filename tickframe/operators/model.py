@@ -3,14 +3,12 @@
 Single models use ``pyspark.ml``.  One model per symbol uses a grouped
 Newton solver whose every step is one aggregation over the training rows
 (map-side combined per symbol), so the largest symbol is never gathered
-into one task.  The original plain gradient-descent fit is reproduced the
-same way: one aggregate per iteration, only the coefficient vector on the
-driver.
+into one task.  The plain gradient-descent fit is that of ``pyspark.mllib``.
 """
 
 from __future__ import annotations
 
-import math
+import warnings
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,12 +17,13 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.mllib.classification import LogisticRegressionWithSGD
+from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import series_position
 from tickframe.session import checkpoint_root, ship_package
-from tickframe.sources.tables import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,6 @@ PRICE_AND_VOLUME = Preset(("price", "price_lag_1", "price_lag_2", "price_lag_3",
                            "volume", "volume_lag_1", "volume_lag_2", "volume_lag_3"), "volume_dir_label")
 
 KEYS = ("row_id", "symbol", "bar_ts")
-MAX_BROADCAST_GROUPS = 2_000_000   # per-group model rows (a few dozen doubles each)
 PENALTY = 0.005          # on the squared standardized coefficients
 SEED = 42
 
@@ -81,7 +79,7 @@ def time_split(df: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     ranked = series_position(df, order=("bar_ts",), name="_rank", method="rank")
     counts = df.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.lit(1.0 - test_fraction) * F.col("_n"))
-    return (ranked.join(broadcast_if_small(counts), "symbol")
+    return (ranked.join(counts, "symbol")
                   .withColumn("is_test", (F.col("_rank") - 1) >= cut).drop("_rank", "_n"))
 
 
@@ -245,10 +243,6 @@ def fit_logistic_by_group(train: DataFrame, group: str, d: int, penalty: float =
     z, stats = _standardize(train, group, d)
     z = z.persist()
     stats = stats.checkpoint()
-    # The per-group state is one small row per group; broadcast it to the
-    # training rows while the group count is within bound, so the rows are
-    # never shuffled by group (a hot group stays spread over all tasks).
-    small = stats.count() <= MAX_BROADCAST_GROUPS
     params = stats.select(group, F.array_repeat(F.lit(0.0), d + 1).alias("beta"))
     zs = [F.lit(1.0)] + [F.col("z")[j] for j in range(d)]
     for _ in range(iterations):
@@ -256,16 +250,18 @@ def fit_logistic_by_group(train: DataFrame, group: str, d: int, penalty: float =
         p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
         r = p - F.col("label")
         wgt = p * (F.lit(1.0) - p)
-        agg = z.join(F.broadcast(params) if small else params, group).groupBy(group).agg(
+        agg = z.join(params, group).groupBy(group).agg(
             F.first("beta").alias("beta"), F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(r * zs[j]) for j in range(d + 1)]).alias("g"),
             F.array(*[F.sum(wgt * zs[j] * zs[k]) for j in range(d + 1) for k in range(d + 1)]).alias("h"))
-        params = agg.groupBy(group).applyInPandas(
-            lambda pdf: _newton_step(pdf, d, penalty),
+        params = agg.mapInPandas(
+            lambda batches: (_newton_step(batch, d, penalty) for batch in batches),
             f"{group} string, beta array<double>, step double").checkpoint()
-        largest = params.agg(F.max("step")).first()[0]
-        if largest is None or largest < tolerance:
+        left = params.where(F.col("step") >= tolerance).count()
+        if not left:
             break
+    else:
+        warnings.warn(f"{left} models did not converge in {iterations} steps", stacklevel=2)
     z.unpersist()
     return params.drop("step").join(stats, group)
 
@@ -302,42 +298,16 @@ def per_symbol_accuracy(rows: DataFrame, preset: Preset = DEFAULT, seed: int = S
     return result
 
 
-def fit_logistic_gd(train: DataFrame, d: int, iterations: int = 100, step: float = 1.0,
-                    reg: float = 0.01, convergence_tol: float = 0.001) -> list[float]:
-    """Plain full-batch gradient descent on the log loss with a squared L2
-    penalty and no intercept, step ``step / sqrt(t)``, stopping early (from
-    the second step on) when the weights move less than ``convergence_tol``
-    relative to their norm.
-
-    Each iteration is one global aggregation of the gradient over the
-    persisted rows; only the weight vector lives on the driver.  Adaptive
-    execution is paused during the loop: a one-row global aggregate gains
-    nothing from re-planning, and the re-planning cost per iteration would
-    dominate the small jobs.
-    """
-    spark = train.sparkSession
-    w = np.zeros(d)
-    data = train.select(*[F.col("features")[j].alias(f"_x{j}") for j in range(d)], "label").persist()
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def fit_logistic_gd(train: DataFrame, iterations: int = 100, step: float = 1.0, reg: float = 0.01) -> list[float]:
+    """Coefficients of Spark's plain gradient descent on the log loss with a
+    squared L2 penalty and no intercept; none without training rows."""
+    points = train.select("label", "features").rdd.map(lambda r: LabeledPoint(r.label, r.features)).cache()
     try:
-        for t in range(1, iterations + 1):
-            margin = reduce(lambda a, b: a + b, [F.lit(float(w[j])) * F.col(f"_x{j}") for j in range(d)])
-            mult = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.col("label")
-            row = data.agg(F.count(F.lit(1)).alias("n"),
-                           *[F.sum(mult * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d)]).first()
-            if not row["n"]:
-                break
-            grad = np.array([row[f"g{j}"] for j in range(d)]) / row["n"]
-            eta = step / math.sqrt(t)
-            prev = w
-            w = w * (1.0 - eta * reg) - eta * grad
-            if t > 1 and np.linalg.norm(prev - w) < convergence_tol * max(np.linalg.norm(w), 1.0):
-                break
+        if points.isEmpty():
+            return []
+        return LogisticRegressionWithSGD.train(points, iterations=iterations, step=step, regParam=reg).weights.toArray().tolist()
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        data.unpersist()
-    return w.tolist()
+        points.unpersist()
 
 
 # Oracle statements for tests, over the training table registered as

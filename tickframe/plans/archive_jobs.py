@@ -32,7 +32,7 @@ def first_months(spark: SparkSession, folder: str, year: int = 2011, n: int = 5)
 def write_manifest(files: DataFrame, path: str) -> None:
     """Save paths as plain text, one per line, sorted.  A manifest lists
     trading days, a few hundred lines a year, so it is written as one file."""
-    files.select("path").distinct().orderBy("path").coalesce(1).write.mode("overwrite").text(path)
+    files.select("path").distinct().repartition(1).sortWithinPartitions("path").write.mode("overwrite").text(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -51,7 +51,7 @@ def bar_counts_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     one scan: per-second sums carry the row counts and form the bars."""
     sums = B.bar_sums_with_counts(_ticks(spark, folder))
     bars = sums.where(F.col("u") > 0).select(
-        "symbol", "bar_ts", B.vwap_from_sums(F.col("value_units"), F.col("volume")).alias("price"), "volume")
+        "symbol", "bar_ts", B.vwap_from_sums().alias("price"), "volume")
     ticks = sums.groupBy("symbol").agg(F.sum("n").alias("tick_count"))
     return S.bar_counts_from(ticks, bars, FE.bar_features(bars))
 

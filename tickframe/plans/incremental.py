@@ -1,11 +1,11 @@
 """Incremental feature building: append newly arrived days without
 recomputing old rows.
 
-The stored state is two tables partitioned by ``bar_date``: the bars and the
-feature rows.  New days only need the last ``n`` bars of each symbol before
-the cutoff as lag context.  Those come from the stored bars: first the last
-``n`` bars of each symbol and day (a window per symbol-day), then the last
-``n`` of those per symbol, so no task ever holds a whole series.
+The stored state is a feature table and a table of each symbol's last bars,
+both partitioned by ``batch_date``, the day from which a batch's ticks start.
+The last ``n + 1`` bars of a symbol give the next batch's rows their lags.
+They also complete the symbol's last bar of the earlier batch, which has no
+row yet because its label is the first bar of the new one.
 """
 
 from __future__ import annotations
@@ -21,43 +21,41 @@ from tickframe.operators.features import FEATURE_COLUMNS, N_LAGS, bar_features
 from tickframe.sources.sinks import replace_partitions
 
 
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("bar_date", F.to_date("bar_ts"))
+FIRST_BATCH = dt.date(1970, 1, 1)
+BAR_COLUMNS = ("symbol", "bar_ts", "price", "volume")
 
 
-def initial_feature_tables(spark: SparkSession, ticks: DataFrame, work: str) -> None:
-    """Write the bars and feature tables for the ticks seen so far."""
-    bars = vwap_bars(ticks)
-    replace_partitions(_with_date(bars), os.path.join(work, "bars"), ["bar_date"])
-    stored = spark.read.parquet(os.path.join(work, "bars")).drop("bar_date")
-    replace_partitions(_with_date(bar_features(stored)), os.path.join(work, "features"), ["bar_date"])
+def _write_batch(df: DataFrame, path: str, batch_date: dt.date) -> None:
+    """Write one batch's partition; a repeat replaces it."""
+    replace_partitions(df.withColumn("batch_date", F.lit(batch_date)), path, ["batch_date"])
 
 
-def last_bars_before(bars: DataFrame, cutoff: dt.datetime, n: int = N_LAGS) -> DataFrame:
-    """The last ``n`` bars of each symbol strictly before ``cutoff``."""
-    old = bars.where(F.col("bar_ts") < F.lit(cutoff))
-    per_day = Window.partitionBy("symbol", "bar_date").orderBy(F.desc("bar_ts"))
-    tails = old.withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n)
+def last_bars(bars: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` bars of each symbol: those of each day first, then the
+    last of them, so no task ever holds a whole series."""
+    per_day = Window.partitionBy("symbol", F.to_date("bar_ts")).orderBy(F.desc("bar_ts"))
     per_symbol = Window.partitionBy("symbol").orderBy(F.desc("bar_ts"))
-    return (tails.withColumn("_r", F.row_number().over(per_symbol)).where(F.col("_r") <= n)
-                 .select("symbol", "bar_ts", "price", "volume"))
+    tails = bars.select(*BAR_COLUMNS).withColumn("_r", F.row_number().over(per_day)).where(F.col("_r") <= n)
+    return tails.withColumn("_r", F.row_number().over(per_symbol)).where(F.col("_r") <= n).drop("_r")
+
+
+def initial_feature_tables(spark: SparkSession, ticks: DataFrame, work: str, n: int = N_LAGS) -> None:
+    """Write both tables for the ticks seen so far."""
+    bars = vwap_bars(ticks)
+    _write_batch(bar_features(bars, n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), FIRST_BATCH)
+    _write_batch(last_bars(bars, n + 1), os.path.join(work, "last_bars"), FIRST_BATCH)
 
 
 def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
                         cutoff: dt.datetime, n: int = N_LAGS) -> None:
-    """Add the feature rows at or after ``cutoff`` (a midnight).
-
-    Rows before the cutoff are left untouched; the days from the cutoff on
-    are replaced as whole partitions, so a rerun adds no row twice.
-    """
+    """Add the feature rows that ticks from ``cutoff`` (a midnight) on make
+    possible.  Earlier batches are left untouched, and a rerun for the same
+    cutoff replaces its own rows."""
     if cutoff != dt.datetime.combine(cutoff.date(), dt.time()):
-        raise ValueError("cutoff must fall on a midnight, the feature table's partition edge")
-    new_bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff))).persist()
-    bars_path = os.path.join(work, "bars")
-    history = spark.read.parquet(bars_path).where(F.col("bar_date") < F.lit(cutoff.date()))
-    context = last_bars_before(history, cutoff, n)
-    features = bar_features(new_bars.unionByName(context), n).where(F.col("bar_ts") >= F.lit(cutoff))
-    replace_partitions(_with_date(features.select(*FEATURE_COLUMNS)),
-                       os.path.join(work, "features"), ["bar_date"])
-    replace_partitions(_with_date(new_bars), bars_path, ["bar_date"])
-    new_bars.unpersist()
+        raise ValueError("cutoff must fall on a midnight, where a batch begins")
+    path = os.path.join(work, "last_bars")
+    tails = spark.read.parquet(path).where(F.col("batch_date") < F.lit(cutoff.date()))
+    before = tails.where(F.col("batch_date") == F.lit(tails.agg(F.max("batch_date")).first()[0]))
+    bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff))).unionByName(before.select(*BAR_COLUMNS))
+    _write_batch(bar_features(bars, n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), cutoff.date())
+    _write_batch(last_bars(bars, n + 1), path, cutoff.date())

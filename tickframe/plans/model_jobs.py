@@ -92,7 +92,7 @@ def train_logistic_sgd_parity(spark: SparkSession, folder: str) -> DataFrame:
     squared L2 of 0.01, no intercept) on the default preset's training
     side; returns the coefficients."""
     train = _train_side(_rows(spark, folder))
-    weights = M.fit_logistic_gd(train, len(M.DEFAULT.features))
+    weights = M.fit_logistic_gd(train)
     rows = [(n, float(w)) for n, w in zip(M.DEFAULT.features, weights)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 

@@ -20,7 +20,7 @@ def csv_scan(spark: SparkSession, path, schema=None) -> DataFrame:
     are read as ``timestamp_ntz``.
     """
     reader = (spark.read.option("header", True).option("encoding", "UTF-8")
-              .option("timestampNTZFormat", TIMESTAMP_TEXT).option("nanValue", "NaN"))
+              .option("timestampNTZFormat", TIMESTAMP_TEXT).option("nanValue", "NaN").option("escape", '"'))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

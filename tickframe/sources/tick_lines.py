@@ -48,8 +48,9 @@ def _field(arr: Column, i: int) -> Column:
 
 
 def number(text: Column) -> Column:
-    """A double from text; empty, ``None`` or unreadable gives NULL."""
-    return text.try_cast("double")
+    """A double from a decimal number, exponents allowed; anything else,
+    ``NaN`` and ``Infinity`` included, gives NULL."""
+    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?$"), text.try_cast("double"))
 
 
 def _clean(field: Column) -> Column:
