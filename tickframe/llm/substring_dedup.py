@@ -1,6 +1,6 @@
 """Exact removal of repeated byte strings by sorting sampled suffixes.
 
-Every string of ``LENGTH`` bytes has an anchor: among the 16-byte tokens inside
+Every string of ``LENGTH`` bytes has an anchor: among the 12-byte tokens inside
 it, the one with the smallest hash.  Equal strings have equal anchors at equal
 places, so only stretches of text around anchors are shuffled, each standing
 for all suffixes that start in it, about twenty at a time.
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tickframe.session import ship_package
 from tickframe.sources.tables import read_table
 
-LENGTH, TOKEN = 50, 16
+LENGTH, TOKEN = 50, 12
 # Text read at once by a task, and text whose suffixes share a bucket.
-CHUNK_BYTES = BUCKET_BYTES = 8 << 20
+CHUNK_BYTES = BUCKET_BYTES = 4 << 20
 SAMPLE_TEXTS = 1000
 INTERVALS = "doc_id long, first int, last int"
 _ABSENT = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -45,8 +45,8 @@ def find_anchors(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray
     n = len(data)
     if n < length:
         return (np.zeros(0, np.int64),) * 4
-    words = _words(data + bytes(TOKEN)).astype(np.uint64)
-    mixed = (words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:n + 8]) * np.uint64(0xD6E8FEB86659FD93)
+    words = _words(data + bytes(8)).astype(np.uint64)
+    mixed = (words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ words[TOKEN - 8:n + TOKEN - 8]) * np.uint64(0xD6E8FEB86659FD93)
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
     # The hash in the upper half, the place in the lower: the least is the
     # leftmost of the smallest hashes.
@@ -81,7 +81,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _pack(*columns: np.ndarray | bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(c if isinstance(c, bytes) else c.tobytes() for c in columns))
+    return zstandard.ZstdCompressor(level=6).compress(b"".join(c if isinstance(c, bytes) else c.tobytes() for c in columns))
 
 
 def _file_suffixes(batches: Iterator[pd.DataFrame], splitters: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
@@ -123,7 +123,7 @@ def sort_suffixes(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[n
     for depth in [*range(0, length - 7, 8), length - 8]:
         new = np.diff(group, prepend=-1) != 0
         tied = np.flatnonzero(~new | ~np.append(new[1:], True))
-        key = words[starts[order[tied]] + depth]
+        key = words[starts[order[tied]] + depth].astype(np.uint64)
         by = np.lexsort((key, group[tied]))
         order[tied], key = order[tied[by]], key[by]
         new[tied[1:]] |= (key[1:] != key[:-1]) & (group[tied[1:]] == group[tied[:-1]])
@@ -154,8 +154,8 @@ def _sort_bucket(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         doc, place, anchor, more = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(4))
         data = b"".join(p[4] for p in parts)
         begins = np.cumsum(more + length) - more - length
-        words = _words(data + bytes(8)).astype(np.uint64)
-        token = words[begins + anchor], words[begins + anchor + 8]
+        words = _words(data)
+        token = tuple(words[begins + anchor + at].astype(np.uint64) for at in (0, TOKEN - 8))
         order = np.lexsort((doc, *token[::-1]))
         group = np.cumsum(np.append(True, (np.diff(token[0][order]) != 0) | (np.diff(token[1][order]) != 0)))
         shared = np.bincount(group)[group] > 1
@@ -168,7 +168,7 @@ def _sort_bucket(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         whole, rest, group = order[settled], order[~settled], group[~settled]
         out.append((doc[whole], place[whole], (place + more)[whole]))
         # Anchors that only one stretch is left of need no sorting.
-        rest = rest[np.bincount(group, minlength=1)[group] > 1] if len(group) else rest
+        rest = rest[np.bincount(group)[group] > 1] if len(group) else rest
         size = more[rest] + 1
         owner = np.repeat(np.arange(len(rest)), size)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
