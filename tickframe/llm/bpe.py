@@ -29,8 +29,8 @@ from tickframe.sources.tables import read_table
 
 PIECE_CHARS = 1 << 16
 FIRST_WINDOW = 64
-# Words kept per worker process; the store starts anew when it is full.
-KNOWN_WORDS = 500_000
+# Words kept per worker process, and as many older ones.
+KNOWN_WORDS = 250_000
 RESULT = "ids array<int>, decoded string"
 
 Piece = tuple[int, int, list[tuple[int, int, int]]]
@@ -116,14 +116,15 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once."""
 
     def __init__(self, vocabulary: str):
-        self.tokenizer, self.known = load(vocabulary), {}
+        self.tokenizer, self.known, self.older = load(vocabulary), {}, {}
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         # Rarer white space stays inside words, where the tokenizer drops it.
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set(chain.from_iterable(split))
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
+        self.known.update((w, self.older[w]) for w in words if w not in self.known and w in self.older)
         # A word is looked up by its letters in lower case and its final marks.
         new = {w: _parts(w) for w in words if w not in self.known}
         parts = list({p for pair in new.values() for p in pair if p not in self.known})
