@@ -125,6 +125,22 @@ def pending_files(lines: DataFrame, store: DataFrame) -> DataFrame:
                    .select("path", "file_stem", F.col("marker").isNotNull().alias("claimed")))
 
 
+def conversion_status(listing: DataFrame, lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Per month of trade date: trade files found, indexed in the manifest and
+    converted, their bytes and the bytes not converted yet."""
+    names = file_name("path")
+    files = listing.where(is_trade_file(names)).select(
+        "path", "length", F.trunc(valid_yyyymmdd(F.substring(names, 4, 8)), "month").alias("month"),
+        F.concat(file_stem(names), F.lit(OUTPUT_SUFFIX)).alias("output_name"))
+    indexed = manifest_paths(lines).select("path", F.lit(1).alias("indexed"))
+    converted = committed_outputs(store).withColumn("converted", F.lit(1))
+    files = files.join(indexed, "path", "left").join(converted, "output_name", "left")
+    left = F.when(F.col("converted").isNull(), F.col("length")).otherwise(0)
+    return files.groupBy("month").agg(
+        F.count("*").alias("files"), F.count("indexed").alias("indexed_files"), F.count("converted").alias("converted_files"),
+        F.sum("length").alias("bytes"), F.sum(left).alias("bytes_left"))
+
+
 def stale_claim_markers(store: DataFrame) -> DataFrame:
     """Claim markers whose output is missing or empty."""
     markers = store.where(F.col("name").endswith(CLAIM_SUFFIX)).select(

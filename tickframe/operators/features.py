@@ -104,18 +104,22 @@ def scale_volume(df: DataFrame, divisor: float = 10000.0) -> DataFrame:
               .withColumn("volume10k_lag_1", F.col("volume_lag_1") / F.lit(divisor)))
 
 
-def training_rows(bars: DataFrame) -> DataFrame:
-    """The model's training table from bars: price with three lags, scaled
-    volume with one lag and both direction labels, complete rows only."""
+def labelled_bars(bars: DataFrame) -> DataFrame:
+    """Every bar with three lags of price, scaled volume with one lag and both
+    direction labels, which are NULL on a symbol's last bar."""
     lags = [("price", k, f"price_lag_{k}") for k in (1, 2, 3)] + [("volume", 1, "volume_lag_1")]
     leads = [("price", 1, "_next_price"), ("volume", 1, "_next_volume")]
     shifted = shift_series(bars, lags=lags, leads=leads)
-    labelled = scale_volume(shifted).select(
+    return scale_volume(shifted).select(
         "symbol", "bar_ts", "price", "price_lag_1", "price_lag_2", "price_lag_3",
         "volume", "volume_lag_1", "volume10k", "volume10k_lag_1",
         direction("price", "_next_price").alias("price_dir_label"),
         direction("volume", "_next_volume").alias("volume_dir_label"))
-    return complete_rows(labelled)
+
+
+def training_rows(bars: DataFrame) -> DataFrame:
+    """The model's training table from bars: complete labelled rows only."""
+    return complete_rows(labelled_bars(bars))
 
 
 def build_training_set(ticks: DataFrame, interval="1 second") -> DataFrame:

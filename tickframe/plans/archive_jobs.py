@@ -70,3 +70,8 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_time_by_host(spark: SparkSession, folder: str) -> DataFrame:
     return A.conversion_time_by_host(read_table(spark, folder, "convert_log"))
+
+
+def archive_conversion_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How far conversion has come in each archive month."""
+    return A.conversion_status(*(read_table(spark, folder, t) for t in ("file_listing", "manifest_lines", "store_objects")))

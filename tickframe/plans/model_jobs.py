@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import model as M
-from tickframe.operators.features import build_training_set
+from tickframe.operators.bars import vwap_bars
+from tickframe.operators.features import build_training_set, complete_rows, labelled_bars
 from tickframe.session import checkpoint_root, new_work_dir
 from tickframe.sources.sinks import read_back, write_table
 from tickframe.sources.tables import read_table
@@ -108,3 +110,41 @@ def ticks_to_direction_report(spark: SparkSession, folder: str) -> DataFrame:
     report_path = os.path.join(work, "report")
     write_table(report.coalesce(1), report_path)
     return read_back(spark, report_path)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows from ticks have no identifier of their own; their keys suffice."""
+    return rows.withColumn("row_id", F.xxhash64("symbol", "bar_ts"))
+
+
+def forecast_next_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """For every symbol's newest bar, the chance that the next bar's volume is
+    higher, from a model fitted on all labelled bars, saved and loaded back."""
+    work = new_work_dir(spark, "forecast")
+    write_table(_numbered(labelled_bars(vwap_bars(read_table(spark, folder, "ticks")))), f"{work}/bars")
+    bars = read_back(spark, f"{work}/bars")
+    M.fit_logistic(M.assemble_features(complete_rows(bars))).save(f"{work}/model")
+    newest = complete_rows(bars.where("volume_dir_label is null"), list(M.DEFAULT.features))
+    inputs = newest.withColumn("features", F.array(*M.DEFAULT.features)).withColumn("label", F.lit(0.0))
+    scored = M.predict(LogisticRegressionModel.load(f"{work}/model"), inputs).select("symbol", "probability")
+    return newest.select("symbol", "bar_ts", "price", "volume").join(scored, "symbol")
+
+
+def walk_forward_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the volume-direction model in each month, trained on the
+    months before it.  The loop is over months; their rows stay in Spark."""
+    path = f"{new_work_dir(spark, 'walk-forward')}/training"
+    rows = _numbered(build_training_set(read_table(spark, folder, "ticks"))).withColumn("month", F.trunc("bar_ts", "month"))
+    write_table(rows, path, partition_by=["month"])
+    rows = read_back(spark, path)
+    months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
+    report = []
+    for month in months[1:]:
+        train, test = (M.assemble_features(rows.where(side)) for side in (F.col("month") < month, F.col("month") == month))
+        sides = train.agg(F.count("*").alias("n"), F.countDistinct("label").alias("labels")).first()
+        scored = test.withColumn("prediction", F.lit(None).cast("int"))
+        if sides.labels > 1:
+            scored = M.predict(M.fit_logistic(train), test)
+        held = scored.agg(F.count("*"), F.avg("label"), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
+        report.append((month, sides.n, *held))
+    return spark.createDataFrame(report, "month date, train_rows long, test_rows long, positive_share double, accuracy double")

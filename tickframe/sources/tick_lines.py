@@ -15,7 +15,7 @@ numbers.  Both parse with the same rules, all as built-in expressions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.text import trim_blanks, whole_number
@@ -167,12 +167,16 @@ def good_trades(lines: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     """Lines of text files as ``file_name, line_no, line``.
 
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; daily trade files are the unit of work, as in the conversion job.
-    A single file must stay under the 2 GiB limit of one text value.
+    Large files are read in several pieces at once.  A first pass counts the
+    lines of each piece, which are few rows, and a line's number is its place
+    in its piece plus the lines of all earlier pieces of the file.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", "\r?\n$", "")  # a final line end closes the last line
-    parts = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
-    return parts.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    pieces = lines.groupBy("path", "piece").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select("path", "piece", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(pieces, ["path", "piece"]).select(
+        F.url_decode(F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"),
+        (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
