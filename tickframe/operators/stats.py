@@ -58,13 +58,6 @@ def head_rows(ticks: DataFrame, n: int = 1000, order=None) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*sort)).cast("int").alias("rank"), *TRADE_COLUMNS)
 
 
-def row_counts(df: DataFrame, by=()) -> DataFrame:
-    """Rows and distinct symbols per group (the whole table when ``by`` is
-    empty): bars per symbol, symbols per day, training rows and so on."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
-                               F.count_distinct("symbol").alias("symbols"))
-
-
 def symbol_tick_counts(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("tick_count"))
 

@@ -42,7 +42,7 @@ def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether a folder holds data; an empty write leaves only a marker."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(folder))
