@@ -27,7 +27,9 @@ from tickframe.sources.tables import read_table
 
 LENGTH, TOKEN = 50, 12
 # Text read at once by a task, and text whose suffixes share a bucket.
-CHUNK_BYTES = BUCKET_BYTES = 4 << 20
+CHUNK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
+# Suffixes sorted at once; those of one anchor stay together.
+SORTED_SUFFIXES = 300_000
 SAMPLE_TEXTS = 1000
 INTERVALS = "doc_id long, first int, last int"
 _ABSENT = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -138,6 +140,22 @@ def _runs(gone: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[new], at[np.append(new[1:], len(at)) - 1] if len(at) else at
 
 
+def _compare_suffixes(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray,
+                      length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort all suffixes that start in some stretches; gives runs of places, by
+    text, whose string also starts in a text of smaller id."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order, equal = sort_suffixes(words, begins[owner] + offset, length)
+    docs, gone = doc[owner[order]], np.zeros(len(order), bool)
+    if len(order):
+        starts = np.flatnonzero(np.diff(equal, prepend=-1))
+        least = np.repeat(np.minimum.reduceat(docs, starts), np.diff(np.append(starts, len(order))))
+        gone[order] = docs > least
+    a, b = _runs(gone, owner)
+    return doc[owner[a]], place[owner[a]] + offset[a], place[owner[b]] + offset[b]
+
+
 def _sort_bucket(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Places in a bucket whose strings also start in a text of smaller id."""
     parts, out, unpack = [], [], zstandard.ZstdDecompressor().decompress
@@ -168,19 +186,13 @@ def _sort_bucket(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         whole, rest, group = order[settled], order[~settled], group[~settled]
         out.append((doc[whole], place[whole], (place + more)[whole]))
         # Anchors that only one stretch is left of need no sorting.
-        rest = rest[np.bincount(group)[group] > 1] if len(group) else rest
-        size = more[rest] + 1
-        owner = np.repeat(np.arange(len(rest)), size)
-        offset = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-        by, equal = sort_suffixes(words, begins[rest][owner] + offset, length)
-        if len(by):
-            docs = doc[rest][owner]
-            starts = np.flatnonzero(np.diff(equal, prepend=-1))
-            least = np.repeat(np.minimum.reduceat(docs[by], starts), np.diff(np.append(starts, len(by))))
-            gone = np.zeros(len(by), bool)
-            gone[by] = docs[by] > least
-            a, b = _runs(gone, owner)
-            out.append((docs[a], place[rest][owner[a]] + offset[a], place[rest][owner[b]] + offset[b]))
+        if len(group):
+            several = np.bincount(group)[group] > 1
+            rest, group = rest[several], group[several]
+            before = np.cumsum(more[rest] + 1) - more[rest] - 1
+            batch = before[np.searchsorted(group, group)] // SORTED_SUFFIXES
+            for some in np.split(rest, np.flatnonzero(np.diff(batch)) + 1):
+                out.append(_compare_suffixes(words, begins[some], more[some] + 1, doc[some], place[some], length))
     doc, first, last = (np.concatenate([o[i] for o in out]) for i in range(3))
     # Neighbouring runs of a text are joined before they are sent on.
     order = np.lexsort((first, doc))
