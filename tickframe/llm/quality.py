@@ -131,9 +131,9 @@ def features(text: str) -> np.ndarray:
 def train(texts: list[str], posteriors: list[float], rounds: int = 300) -> np.ndarray:
     """Weights of a logistic scorer, the last one its bias."""
     x = np.array([np.append(features(text), 1) for text in texts], np.float32).reshape(-1, FEATURES + 1)
-    y, w = np.array(posteriors), np.zeros(FEATURES + 1)
+    y, w = np.array(posteriors, np.float32), np.zeros(FEATURES + 1, np.float32)
     # Both kinds count alike, however rare one of them is.
-    weight = np.where(y > 0.5, 0.5 / max(1, (y > 0.5).sum()), 0.5 / max(1, (y <= 0.5).sum()))
+    weight = np.where(y > 0.5, 0.5 / max(1, (y > 0.5).sum()), 0.5 / max(1, (y <= 0.5).sum())).astype(np.float32)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w -= 4 * (x.T @ ((p - y) * weight) + 1e-5 * w)
