@@ -40,7 +40,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     """Keep one document of each group of near-duplicates; repeated rows count once."""
     groups = simhash_dedup.simhash_groups(docs, shingle=3, distance=2)
     copies = _by_id(groups.where("doc_id != component_id").select("doc_id").distinct())
-    return docs.dropDuplicates(["doc_id"]).join(copies, F.col("doc_id") == F.col("_found_id"), "left_anti")
+    return docs.dropDuplicates(["doc_id", "text"]).join(copies, F.col("doc_id") == F.col("_found_id"), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
