@@ -114,13 +114,20 @@ def test_lines_keep_their_first_occurrence(docs):
 def test_similar_lines_are_linked_and_others_not(spark):
     base = prose(20, 120)
     texts = [base] + [edited(base, i) for i in range(0, 120, 6)] + [prose(s, 120) for s in range(30, 40)]
+    # Lines of all sizes with a changed word, and some that differ in more.
+    for n in range(40):
+        line = prose(200 + n, 3 + n)
+        texts += [line, edited(line, n % 3), edited(edited(edited(line, 0), 1), 2)]
+    texts += ["item 1", "item 2", "once", "nonce", "no", "on"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    prints = {r.doc_id: r.fp for r in line_dedup.fingerprints(rows).collect()}
-    near = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3
+    # Only made-up lines with half of their words in common can be similar.
+    near = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))
+            if min(len(texts[a]), len(texts[b])) >= 0.8 * max(len(texts[a]), len(texts[b]))
+            and len(set(texts[a].split()) & set(texts[b].split())) * 2 >= len(texts[a].split()) - 1
             and plain_distance(texts[a], texts[b]) <= 0.2 * max(len(texts[a]), len(texts[b]))]
-    want = {i for i, low in groups(prints, near).items() if i == low}
+    want = {i for i, low in groups(range(len(texts)), near).items() if i == low}
     got = {r.doc_id for r in line_dedup.dedup_lines(rows).collect() if r.text}
-    assert got == want and len(got) < 25
+    assert got == want and len(near) > 240
 
 
 @pytest.fixture(scope="module")
