@@ -197,6 +197,8 @@ def test_quality_tells_junk_from_prose(spark):
     ("Released under the MIT License. All rights reserved.", ["MIT", "all-rights-reserved"]),
     ("CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
     ("the licence to speak is not one", []),
+    ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", ["Apache-2.0"]),
+    ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0) */", ["MIT", "GPL-2.0-or-later"]),
 ])
 def test_license_rules(text, names):
     assert licenses.match_rules(licenses.sentence_ids(text)) == names

@@ -21,7 +21,6 @@ from tickframe.sources.tables import read_table
 #: Identifier and pattern of a normalised sentence: lower-case words and
 #: numbers, single spaces.  The first pattern that occurs gives the identifier.
 SENTENCES = (
-    ("spdx", r"spdx license identifier ((?!and |or )[a-z]+(?: (?!and |or |with )[a-z0-9]+)*)"),
     ("apache-2", r"apache license,? version 2(?: 0)?"),
     ("apache-2-text", r"you may not use this file except in compliance with the license"),
     ("agpl", r"(?:gnu )?affero general public license(?: version (\d))?|\bagpl(?: ?v?(\d))?"),
@@ -86,6 +85,9 @@ _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 _HINTS = ("licen", "permission", "rights", "redistribut", "public domain", "cc0", "cc by", "cc-by", "creative commons",
           "endorse", "as is", "bsd", "gpl", "later version")
 _SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+_SPDX_ID = r"\(*\s*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\s*\)*"
+_SPDX_TAG = re.compile(
+    rf"(?i:spdx[- ]license[- ]identifier)(?:\s*:\s*|\s+(?=[A-Z0-9(]))({_SPDX_ID}(?:\s*\b(?:AND|OR|WITH)\s+{_SPDX_ID})*)")
 
 
 def _hinted(text: str) -> bool:
@@ -94,15 +96,23 @@ def _hinted(text: str) -> bool:
 
 
 def sentence_ids(text: str) -> list[tuple[str, tuple[str, ...]]]:
-    """Identifiers of the licence sentences of a text, with what they name."""
+    """Identifiers of the licence sentences of a text, with what they name.
+
+    SPDX tags are read as they stand, one identifier for each licence of their
+    expression; exceptions after WITH are no licences."""
     found = []
-    for sentence in _SENTENCE_END.split(text):
-        if _hinted(sentence):
-            plain = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
-            for name, pattern in _KNOWN:
-                if match := pattern.search(plain):
-                    found.append((name, tuple(g or "" for g in match.groups())))
-                    break
+    for n, part in enumerate(_SPDX_TAG.split(text)):
+        if n % 2:
+            licences = re.sub(r"\bWITH\s+[^\s()]+", "", part)
+            found += [("spdx", (x,)) for x in re.findall(r"[^\s()]+", licences) if x not in ("AND", "OR")]
+            continue
+        for sentence in _SENTENCE_END.split(part):
+            if _hinted(sentence):
+                plain = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+                for name, pattern in _KNOWN:
+                    if match := pattern.search(plain):
+                        found.append((name, tuple(g or "" for g in match.groups())))
+                        break
     return found
 
 
@@ -116,7 +126,7 @@ def match_rules(found: list[tuple[str, tuple[str, ...]]]) -> list[str]:
                 named = next((v for _, v in found[at:at + len(wanted)] if any(v)), ())
                 if len(named) == 2 and wanted[0] != "cc":
                     named = [named[0] or named[1]]
-                values = [_SHORT.get(v, v.upper().replace(" ", "." if v[:1].isdigit() else "-")) for v in named]
+                values = named if wanted[0] == "spdx" else [_SHORT.get(v, v.upper().replace(" ", "." if v[:1].isdigit() else "-")) for v in named]
                 out[re.sub(r"-(\.0)?(?=-or-later|$)", "", licence.format(*values, "", "", ""))] = None
                 at += len(wanted)
                 break
