@@ -199,6 +199,10 @@ def test_quality_tells_junk_from_prose(spark):
     ("the licence to speak is not one", []),
     ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", ["Apache-2.0"]),
     ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later WITH Classpath-exception-2.0) */", ["MIT", "GPL-2.0-or-later"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("Licences:\nMIT License\nApache License, Version 2.0\nMozilla Public License 2.0", ["MIT", "Apache-2.0", "MPL-2.0"]),
+    ("1. GNU GPL\n2. MIT License", ["GPL", "MIT"]),
+    ("GNU General Public License version 2 or any later version", ["GPL-2.0-or-later"]),
 ])
 def test_license_rules(text, names):
     assert licenses.match_rules(licenses.sentence_ids(text)) == names

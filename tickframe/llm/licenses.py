@@ -19,7 +19,8 @@ from tickframe.session import ship_package
 from tickframe.sources.tables import read_table
 
 #: Identifier and pattern of a normalised sentence: lower-case words and
-#: numbers, single spaces.  The first pattern that occurs gives the identifier.
+#: numbers, single spaces.  A sentence has an identifier for each pattern that
+#: occurs; of patterns that begin at the same place the first counts.
 SENTENCES = (
     ("apache-2", r"apache license,? version 2(?: 0)?"),
     ("apache-2-text", r"you may not use this file except in compliance with the license"),
@@ -84,7 +85,8 @@ _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 # One of these is in every known sentence; other sentences need no closer look.
 _HINTS = ("licen", "permission", "rights", "redistribut", "public domain", "cc0", "cc by", "cc-by", "creative commons",
           "endorse", "as is", "bsd", "gpl", "later version")
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+# Items of a list are sentences of their own.
+_SENTENCE_END = re.compile(r"(?<=[.;!?])\s+|\n\s*\n|\n(?=\s*(?:[-*\u2022]|\d+[.)]|\(\w\))\s)")
 _SPDX_ID = r"\(*\s*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\s*\)*"
 _SPDX_TAG = re.compile(
     rf"(?i:spdx[- ]license[- ]identifier)(?:\s*:\s*|\s+(?=[A-Z0-9(]))({_SPDX_ID}(?:\s*\b(?:AND|OR|WITH)\s+{_SPDX_ID})*)")
@@ -95,6 +97,17 @@ def _hinted(text: str) -> bool:
     return any(hint in text for hint in _HINTS)
 
 
+def _known_parts(sentence: str) -> Iterator[tuple[str, tuple[str, ...]]]:
+    """All known wordings in a sentence, in order and without overlaps."""
+    plain, at = " ".join(re.findall(r"[a-z0-9]+", sentence.lower())), 0
+    ahead = {name: pattern.search(plain) for name, pattern in _KNOWN}
+    while ahead := {name: match for name, match in ahead.items() if match}:
+        name, match = min(ahead.items(), key=lambda x: x[1].start())
+        yield name, tuple(g or "" for g in match.groups())
+        at = match.end()
+        ahead = {name: m if m.start() >= at else m.re.search(plain, at) for name, m in ahead.items()}
+
+
 def sentence_ids(text: str) -> list[tuple[str, tuple[str, ...]]]:
     """Identifiers of the licence sentences of a text, with what they name.
 
@@ -108,11 +121,7 @@ def sentence_ids(text: str) -> list[tuple[str, tuple[str, ...]]]:
             continue
         for sentence in _SENTENCE_END.split(part):
             if _hinted(sentence):
-                plain = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
-                for name, pattern in _KNOWN:
-                    if match := pattern.search(plain):
-                        found.append((name, tuple(g or "" for g in match.groups())))
-                        break
+                found += _known_parts(sentence)
     return found
 
 
