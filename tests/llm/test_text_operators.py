@@ -162,6 +162,18 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(i, n) for i, (_, ns) in hidden.items() for n in ns]
 
 
+def test_benchmark_size_does_not_change_similarities(spark, monkeypatch):
+    item = prose(300, 24)
+    # The second item has all shingles that the changed word breaks.
+    other = prose(301, 10) + " " + " ".join(item.split()[6:15]) + " " + prose(302, 10)
+    items = spark.createDataFrame([(0, item), (1, other), *((n, prose(300 + n, 20)) for n in range(3, 9))], "item_id long, text string")
+    docs = spark.createDataFrame([(7, f"{prose(310, 40)} {edited(item, 10)} {prose(311, 40)}")], "doc_id long, text string")
+    for at_once in (5000, 1):
+        monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
+        (found,) = decontaminate.find_contaminated(docs, items).collect()
+        assert (found.doc_id, found.item_id) == (7, 0) and found.similarity == pytest.approx(15 / 17.5)
+
+
 def test_languages_of_texts_and_mixed_words():
     alphabets = {"aa": "abcde", "bb": "efghi", "cc": "xyzéa"}
     texts = [(name, prose(s, 80, letters)) for name, letters in alphabets.items() for s in range(20)]

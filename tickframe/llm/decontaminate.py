@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.llm.graph import reliable
 from tickframe.session import ship_package
 from tickframe.sources.tables import read_table
 
@@ -55,9 +56,12 @@ def _numbers(ids: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 
 class Benchmark:
-    """Search structure over the items of a benchmark."""
+    """Search structure over items of a benchmark.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``shared`` says how many items of the whole benchmark have a shingle, for
+    those that items outside ``items`` have too."""
+
+    def __init__(self, items: list[tuple[int, str]], shared: dict[bytes, int] | None = None):
         texts = [(item, words) for item, text in items if (words := words_of(text))]
         self.known = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in texts for w in words))}
         signs = np.array([xxhash.xxh64_intdigest(w) for w in self.known] or [0], np.uint64)
@@ -66,6 +70,7 @@ class Benchmark:
         self.signs[:-1] = np.unpackbits(signs.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") * 2 - 1
         self.items = [(item, [self.known[w] for w in words]) for item, words in texts]
         held = Counter(s for _, ids in self.items for s in _shingles(ids, min(SHINGLE, len(ids))))
+        held.update({s: n - held[s] for x, n in (shared or {}).items() if (s := tuple(self.known[w] for w in x.split()))})
         self.weights = {s: 1 / n for s, n in held.items()}
         seen, filed, prints, self.numbers = defaultdict(list), defaultdict(list), [], []
         for n, (_, ids) in enumerate(self.items):
@@ -170,6 +175,19 @@ class Benchmark:
         return sum(min(n, there[s]) * self.weights[s] for s, n in wanted.items() if s in there) / total
 
 
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """``shingle, n, passes``: number of items that have a shingle, for those
+    that occur in several passes."""
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(n, b" ".join(s)) for n, text in zip(batch["pass"], batch.text) if (words := words_of(text))
+                    for s in _shingles(words, min(SHINGLE, len(words)))]
+            yield pd.DataFrame(rows, columns=["pass", "shingle"])
+
+    found = items.select("pass", "text").mapInPandas(shingles, "pass long, shingle binary")
+    return found.groupBy("shingle").agg(F.count("*").alias("n"), F.collect_set("pass").alias("passes")).where("size(passes) > 1")
+
+
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Benchmark items in documents: ``doc_id, item_id, similarity``.
 
@@ -184,10 +202,14 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     types = (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString())
+    items = items.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    # Weights are those of the whole benchmark, however many passes it takes.
+    shared = reliable(_shared_shingles(items)) if passes > 1 else None
     out = None
     for n in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).orderBy("item_id", "text")
-        held = spark.sparkContext.broadcast(Benchmark([tuple(r) for r in part.collect()]))
+        part = items.where(F.col("pass") == n).select("item_id", "text").orderBy("item_id", "text")
+        counts = shared.where(F.array_contains("passes", F.lit(n).cast("long"))).select("shingle", "n").collect() if shared is not None else []
+        held = spark.sparkContext.broadcast(Benchmark([tuple(r) for r in part.collect()], {bytes(r.shingle): r.n for r in counts}))
 
         def found(batches: Iterator[pd.DataFrame], held=held) -> Iterator[pd.DataFrame]:
             for batch in batches:
