@@ -94,6 +94,12 @@ def test_repeated_strings_match_a_byte_scan(docs, monkeypatch):
     assert bytes(got[None].kept) == LONG.encode()
 
 
+def test_an_empty_text_before_copies_changes_nothing(spark):
+    rows = spark.createDataFrame([(0, ""), (1, LONG), (2, LONG)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(rows).collect()}
+    assert got == {0: b"", 1: LONG.encode(), 2: b""}
+
+
 def plain_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -53,7 +53,8 @@ def find_anchors(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray
     # The hash in the upper half, the place in the lower: the least is the
     # leftmost of the smallest hashes.
     least = mixed >> np.uint64(32) << np.uint64(32) | np.arange(n, dtype=np.uint64)
-    cut = lambda size: np.unique(np.maximum(0, (ends[:, None] - np.arange(1, size)).ravel()))
+    before = lambda size: (ends[:, None] - np.arange(1, size)).ravel()
+    cut = lambda size: np.unique(before(size)[before(size) >= 0])
     least[cut(TOKEN)] = _ABSENT
     width, reach = length - TOKEN + 1, 1
     while reach < width:
