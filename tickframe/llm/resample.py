@@ -10,59 +10,56 @@ so no list of scores is ever sorted or gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.graph import reliable
+from tickframe.session import ship_package
 from tickframe.sources.tables import read_table
 
 BUCKETS, MIN_WORDS, SHARE, SEED = 10_000, 20, 25, 7
-# Letters, digits and everything beyond ASCII, once A-Z are lower-case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Makes A-Z lower-case and leaves digits, a-z and all beyond ASCII; the rest separates words.
+WORD_BYTES = bytes(b if not chr(b).isascii() or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Thresholds counted in one pass: four halvings at once.
 THRESHOLDS = 15
 
 
-def with_buckets(docs: DataFrame, *columns: str, buckets: int = BUCKETS) -> DataFrame:
-    """The named columns with ``n_words`` and ``buckets``, one bucket for every
-    word and every pair of neighbouring words of ``text``, repeats included."""
-    # Lower-casing changes nothing but A-Z in text that is all ASCII.
-    ascii_only = F.length("text") == F.octet_length("text")
-    lower = F.when(ascii_only, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
-    words = docs.select(*columns, F.coalesce(F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>")).alias("_words"))
-    bucket = lambda feature: (F.crc32(feature.cast("binary")) % buckets).cast("int")
-    single = F.transform("_words", bucket)
-    pairs = F.transform(F.slice("_words", 2, F.size("_words")),
-                        lambda word, i: bucket(F.concat(F.get("_words", i), F.lit(" "), word)))
-    return words.select(*columns, F.size("_words").alias("n_words"), F.concat(single, pairs).alias("buckets"))
+def feature_buckets(text: str | None, buckets: int = BUCKETS) -> tuple[int, np.ndarray]:
+    """Number of words, and the bucket of every word and of every pair of
+    neighbouring words joined by a space, repeats included."""
+    words = (text or "").encode().translate(WORD_BYTES).split()
+    single = [zlib.crc32(word) for word in words]
+    pairs = [zlib.crc32(b" " + word, before) for word, before in zip(words[1:], single)]
+    return len(words), np.array(single + pairs, np.int64) % buckets
 
 
-def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Features in each bucket that has any: ``bucket, n``."""
-    # A plain explode would first test for empty arrays, and so split the text again for every word.
-    found = with_buckets(docs, buckets=buckets).select(F.explode_outer("buckets").alias("bucket"))
-    return found.groupBy("bucket").agg(F.count("*").alias("n")).where("bucket is not null")
+def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """Features in each bucket over all texts: one fixed-size array."""
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for text in batch.text:
+                total += np.bincount(feature_buckets(text, buckets)[1], minlength=buckets)
+        yield pd.DataFrame({"bucket": np.flatnonzero(total), "n": total[total > 0]})
 
-def bucket_gains(docs: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> Column:
-    """An array with every bucket's gain: a thousand times the logarithm of its
-    smoothed share in ``target`` over that in ``docs``, rounded down."""
-    spark = docs.sparkSession
-    both = [reliable(bucket_counts(table, buckets)) for table in (docs, target)]
-    own, wanted = (table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for table in both)
-    s, t = (F.coalesce(F.col(name), F.lit(0)) for name in ("s", "t"))
-    ratio = (t + 1.0) * (own + buckets) / ((s + 1.0) * (wanted + buckets))
-    gains = (spark.range(buckets).withColumnRenamed("id", "bucket")
-             .join(both[0].withColumnRenamed("n", "s"), "bucket", "left").join(both[1].withColumnRenamed("n", "t"), "bucket", "left")
-             .select("bucket", F.floor(1000 * F.ln(ratio)).alias("gain")))
-    gathered = gains.agg(F.array_sort(F.collect_list(F.struct("bucket", "gain"))).alias("all"))
-    return reliable(gathered.select(F.col("all.gain"))).scalar()
+    out = np.zeros(buckets, np.int64)
+    for row in docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        out[row.bucket] = row.n
+    return out
 
 
-def floor_mean(total: Column, n: Column) -> Column:
-    """Whole-number mean, rounded down, in exact arithmetic."""
-    return F.when(n == 0, F.lit(0)).otherwise(((total - F.pmod(total, n)) / n).cast("long")).cast("long")
+def bucket_gains(docs: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+    """Every bucket's gain: a thousand times the logarithm of its smoothed
+    share in ``target`` over that in ``docs``, rounded down."""
+    own, wanted = (bucket_counts(table, buckets).astype(float) for table in (docs, target))
+    ratio = (wanted + 1) * (own.sum() + buckets) / ((own + 1) * (wanted.sum() + buckets))
+    return np.floor(1000 * np.log(ratio)).astype(np.int64)
 
 
 def nth_smallest(rows: DataFrame, column: str, n: int) -> int:
@@ -102,15 +99,22 @@ def resample(docs: DataFrame, target: DataFrame, share: int = SHARE, seed: int =
     have no score.  Null and empty texts have no features and weight 0.
     Repeated rows each count.
     """
+    ship_package(docs.sparkSession)
     gains = bucket_gains(docs, target, buckets)
-    total = F.aggregate("buckets", F.lit(0).cast("long"), lambda sum_, bucket: sum_ + F.get(F.col("_gains"), bucket))
-    weighed = with_buckets(docs, "doc_id", buckets=buckets).withColumn("_gains", gains).select(
-        "doc_id", "n_words", F.size("buckets").cast("long").alias("n_features"), total.alias("total"))
+
+    @F.pandas_udf("n_words long, n_features long, weight long")
+    def weigh(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            n_words, found = feature_buckets(text, buckets)
+            rows.append((n_words, len(found), int(gains[found].sum()) // max(1, len(found))))
+        return pd.DataFrame(rows, columns=["n_words", "n_features", "weight"], dtype="int64")
+
     digits = F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256), 1, 8)
     chance = (F.conv(digits, 16, 10).cast("double") + 0.5) / 4294967296.0
     noise = F.floor(-1000 * F.ln(-F.ln(chance)))
-    scored = reliable(weighed.withColumn("weight", floor_mean(F.col("total"), F.col("n_features"))).select(
-        "doc_id", "n_words", "n_features", "weight", (F.col("weight") + noise).alias("score")))
+    weighed = docs.select("doc_id", weigh("text").alias("_")).select("doc_id", "_.*")
+    scored = reliable(weighed.withColumn("score", F.col("weight") + noise))
 
     able = (F.col("n_words") >= min_words) & F.col("score").isNotNull()
     wanted = share * scored.where(able).count() // 100
