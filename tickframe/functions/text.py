@@ -56,7 +56,7 @@ def shortest_decimal(x) -> Column:
     filled = F.concat(digits, F.repeat(F.lit("0"), shift + 1 - F.length(digits)))
     rest = F.substr(filled, shift + 2)
     large = F.concat(sign, F.substr(filled, F.lit(1), shift + 1), F.lit("."), F.when(rest != "", rest).otherwise("0"))
-    return F.when(shift < 0, small).when(shift >= 0, large).otherwise(plain)
+    return F.when(~plain.contains("E"), plain).when(shift < 0, small).otherwise(large)
 
 
 def whole_number(text, type_name: str = "bigint") -> Column:

@@ -175,10 +175,10 @@ def fit_linear(df: DataFrame, features, label: str):
 
 
 def train_and_evaluate(spark: SparkSession, rows: DataFrame, preset: Preset = DEFAULT,
-                       seed: int = SEED) -> DataFrame:
+                       seed: int = SEED, model_path: str | None = None) -> DataFrame:
     """Assemble, split by hash, fit on the training side, score the held-out
-    side and report metrics with accuracy on every row.  Without training
-    rows nothing can be fitted and the held-out rows count as unscored
+    side and report metrics with accuracy on every row.  The fitted model is
+    saved if a path is given.  Without training rows nothing can be fitted and the held-out rows count as unscored
     (every metric 0)."""
     assembled = hash_split(assemble_features(rows, preset), seed).persist()
     try:
@@ -186,7 +186,10 @@ def train_and_evaluate(spark: SparkSession, rows: DataFrame, preset: Preset = DE
         if train.limit(1).count() == 0:
             scored = assembled.where(F.lit(False)).select("label", F.lit(0).alias("prediction"))
         else:
-            scored = predict(fit_logistic(train, preset), assembled.where(F.col("is_test")))
+            model = fit_logistic(train, preset)
+            if model_path:
+                model.save(model_path)
+            scored = predict(model, assembled.where(F.col("is_test")))
         return spark.createDataFrame(classification_report(scored).collect(),
                                      "class string, precision double, recall double, f1 double, "
                                      "support bigint, accuracy double")

@@ -13,6 +13,7 @@ from tickframe.operators.stats import TRADE_COLUMNS
 from tickframe.session import new_work_dir
 from tickframe.sources import tick_lines as TL
 from tickframe.sources.csv_io import export_trade_lines, read_training_csv, write_csv, write_trade_files
+from tickframe.sources.csv_records import csv_records
 from tickframe.sources.sinks import read_back, replace_partitions, write_table
 from tickframe.sources.tables import read_table, spread_over_cores
 
@@ -96,7 +97,8 @@ def export_trades_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(new_work_dir(spark, "export"), "csv")
     lines = export_trade_lines(read_table(spark, folder, "ticks"))
     write_trade_files(lines, out)
-    stored = spark.read.text(out).select("file_name", F.col("value").alias("line"))
+    name = F.regexp_extract("path", "/file_name=([^/]+)/", 1)
+    stored = csv_records(spark, out).select(name.alias("file_name"), F.col("record").alias("line"))
     return stored.where(F.col("line") != ",".join(TL.HEADER))
 
 

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import model as M
+from tickframe.operators.archive import manifest_paths
 from tickframe.operators.bars import vwap_bars
+from tickframe.operators.conversion import CONVERTED_SCHEMA, converted_trades
 from tickframe.operators.features import build_training_set, complete_rows, labelled_bars
+from tickframe.plans.sas_jobs import report_bad_files
 from tickframe.session import checkpoint_root, new_work_dir
+from tickframe.sources import sas as S
 from tickframe.sources.sinks import read_back, write_table
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, spread_over_cores
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +106,25 @@ def train_logistic_sgd_parity(spark: SparkSession, folder: str) -> DataFrame:
 def ticks_to_direction_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks to a written training table, then the default experiment;
     the metrics report is written too and returned as stored."""
-    work = new_work_dir(spark, "direction-report")
+    return _direction_report(spark, read_table(spark, folder, "ticks"), new_work_dir(spark, "direction-report"))
+
+
+def archive_to_direction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """From the archive to the report: convert every sound SAS file that the
+    manifest names, write its trades, and run the default experiment on them."""
+    work = new_work_dir(spark, "archive-report")
+    named = manifest_paths(read_table(spark, folder, "manifest_lines")).select("path")
+    files = spread_over_cores(read_table(spark, folder, "sas_files").join(named, "path", "left_semi"))
+    report_bad_files(S.sas_file_catalog(files))
+    write_table(converted_trades(S.sas_scan(files)), f"{work}/trades", partition_by=["trade_date"])
+    trades = read_back(spark, f"{work}/trades", schema=CONVERTED_SCHEMA)
+    return _direction_report(spark, trades, work)
+
+
+def _direction_report(spark: SparkSession, ticks: DataFrame, work: str) -> DataFrame:
     training_path = os.path.join(work, "training")
-    rows = build_training_set(read_table(spark, folder, "ticks"))
-    write_table(rows.withColumn("row_id", F.monotonically_increasing_id()), training_path)
-    report = M.train_and_evaluate(spark, read_back(spark, training_path), M.DEFAULT)
+    write_table(build_training_set(ticks).withColumn("row_id", F.monotonically_increasing_id()), training_path)
+    report = M.train_and_evaluate(spark, read_back(spark, training_path), M.DEFAULT, model_path=os.path.join(work, "model"))
     report_path = os.path.join(work, "report")
     write_table(report.coalesce(1), report_path)
     return read_back(spark, report_path)

@@ -100,3 +100,12 @@ def write_trade_files(lines: DataFrame, path: str, header=("SYMBOL", "DATE", "TI
     ordered = heads.unionByName(body).repartitionByRange(*keys).sortWithinPartitions(*keys)
     (ordered.select("file_name", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_name").text(path))
+
+
+def write_numbered_lines(lines: DataFrame, path: str) -> None:
+    """Write ``path, line_no, line`` as one folder of text for each ``path``,
+    its part files in the order of the lines.  A large file is written by
+    several tasks."""
+    keys = ["path", "line_no"]
+    (lines.repartitionByRange(*keys).sortWithinPartitions(*keys).select("path", "line")
+          .write.mode("overwrite").partitionBy("path").text(path))

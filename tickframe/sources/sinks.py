@@ -36,8 +36,16 @@ def cluster_for_partitions(df: DataFrame, *partition_cols: str) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
-def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet") -> DataFrame:
-    df = spark.read.format(fmt).load(path)
+def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet", schema=None) -> DataFrame:
+    """A written table.  A partitioned table that got no rows has no files to
+    tell its columns, nor has one that was never written; with its ``schema``
+    given, either reads as empty."""
+    if schema is None:
+        df = spark.read.format(fmt).load(path)
+    elif table_exists(spark, path):
+        df = spark.read.format(fmt).schema(schema).load(path)
+    else:
+        df = spark.createDataFrame([], schema)
     return df.select(*columns) if columns else df
 
 

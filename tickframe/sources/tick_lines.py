@@ -178,5 +178,5 @@ def read_text_lines(spark: SparkSession, paths) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select("path", "piece", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return lines.join(pieces, ["path", "piece"]).select(
-        F.url_decode(F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_name"),
+        F.url_decode(F.replace(F.regexp_extract("path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
