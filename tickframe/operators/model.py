@@ -88,7 +88,10 @@ def fit_logistic(train: DataFrame, preset: Preset = DEFAULT, penalty: float = PE
     """Logistic regression minimizing mean log loss plus
     ``penalty * sum((w_j * s_j)^2)`` with a free intercept (``s_j`` the
     sample standard deviation of feature j).  That is ``pyspark.ml``'s L2
-    penalty on standardized coefficients with ``regParam = 2 * penalty``."""
+    penalty on standardized coefficients with ``regParam = 2 * penalty``.
+    Without rows there is no model."""
+    if train.isEmpty():
+        return None
     data = train.select(array_to_vector("features").alias("features"), "label")
     lr = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=True,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
@@ -96,13 +99,17 @@ def fit_logistic(train: DataFrame, preset: Preset = DEFAULT, penalty: float = PE
 
 
 def coefficients(spark: SparkSession, model, names) -> DataFrame:
-    rows = [("intercept", float(model.intercept))] + \
+    """One row per term of a fitted model; no model has none."""
+    rows = [] if model is None else [("intercept", float(model.intercept))] + \
            [(n, float(w)) for n, w in zip(names, model.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
-    """Probability of class 1 and the 0/1 class (1 above one half)."""
+    """Probability of class 1 and the 0/1 class (1 above one half), both NULL
+    without a model."""
+    if model is None:
+        return rows.select(*KEYS, "label", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"))
     scored = model.transform(rows.withColumn("features", array_to_vector("features")))
     prob = vector_to_array("probability")[1]
     return scored.select(*KEYS, "label", prob.alias("probability"),
@@ -167,10 +174,13 @@ def rule_scores(assembled: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
 
 
 def fit_linear(df: DataFrame, features, label: str):
-    """Ordinary least squares by the normal equations (one distributed pass)."""
+    """Ordinary least squares by the normal equations (one distributed pass).
+    Without complete rows there is no model."""
     data = df.where(_complete([*features, label])).select(
         array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias("features"),
         F.col(label).cast("double").alias("label"))
+    if data.isEmpty():
+        return None
     return LinearRegression(regParam=0.0, solver="normal", fitIntercept=True, standardization=False).fit(data)
 
 

@@ -85,7 +85,7 @@ def _write_features(spark: SparkSession, features: DataFrame, label: str) -> Dat
     path = os.path.join(new_work_dir(spark, label), "features")
     dated = features.withColumn("bar_date", F.to_date("bar_ts"))
     write_table(dated, path, partition_by=["bar_date"])
-    return read_back(spark, path, FE.FEATURE_COLUMNS)
+    return read_back(spark, path, FE.FEATURE_COLUMNS, schema=dated.schema)
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def incremental_build_features(spark: SparkSession, folder: str,
     work = new_work_dir(spark, "incremental")
     initial_feature_tables(spark, ticks.where(F.col("ts") < F.lit(cutoff)), work)
     append_feature_days(spark, ticks.where(F.col("ts") >= F.lit(cutoff)), work, cutoff)
-    stored = read_back(spark, os.path.join(work, "features"), FE.FEATURE_COLUMNS)
+    stored = read_back(spark, os.path.join(work, "features"), FE.FEATURE_COLUMNS, schema=FE.build_features(ticks).schema)
     return stored.where(F.col("bar_ts") >= F.lit(cutoff))
 
 

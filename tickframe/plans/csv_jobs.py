@@ -68,8 +68,9 @@ def csv_ticks_to_table(spark: SparkSession, folder: str) -> DataFrame:
     trades table as stored."""
     work = new_work_dir(spark, "csv-ingest")
     trades, quarantine = os.path.join(work, "trades"), os.path.join(work, "quarantine")
-    ingest_lines(_lines(spark, folder), trades, quarantine)
-    return read_back(spark, trades, TL.TRADE_LINE_COLUMNS)
+    lines = _lines(spark, folder)
+    ingest_lines(lines, trades, quarantine)
+    return read_back(spark, trades, TL.TRADE_LINE_COLUMNS, schema=TL.good_trades(lines).schema)
 
 
 def csv_build_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +89,7 @@ def replace_trade_days(spark: SparkSession, folder: str) -> DataFrame:
     write_table(read_table(spark, folder, "ticks").select(*TRADE_COLUMNS), path, partition_by=["trade_date"])
     batch = TL.good_trades(_lines(spark, folder)).select(*TRADE_COLUMNS)
     replace_partitions(batch, path, ["trade_date"])
-    return read_back(spark, path, TRADE_COLUMNS)
+    return read_back(spark, path, TRADE_COLUMNS, schema=batch.schema)
 
 
 def export_trades_csv(spark: SparkSession, folder: str) -> DataFrame:

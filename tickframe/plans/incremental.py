@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import vwap_bars
 from tickframe.operators.features import FEATURE_COLUMNS, N_LAGS, bar_features
-from tickframe.sources.sinks import replace_partitions
+from tickframe.sources.sinks import read_back, replace_partitions
 
 
 FIRST_BATCH = dt.date(1970, 1, 1)
@@ -54,8 +54,10 @@ def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
     if cutoff != dt.datetime.combine(cutoff.date(), dt.time()):
         raise ValueError("cutoff must fall on a midnight, where a batch begins")
     path = os.path.join(work, "last_bars")
-    tails = spark.read.parquet(path).where(F.col("batch_date") < F.lit(cutoff.date()))
+    bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff)))
+    stored = read_back(spark, path, schema=bars.select(*BAR_COLUMNS, F.lit(cutoff.date()).alias("batch_date")).schema)
+    tails = stored.where(F.col("batch_date") < F.lit(cutoff.date()))
     before = tails.where(F.col("batch_date") == F.lit(tails.agg(F.max("batch_date")).first()[0]))
-    bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff))).unionByName(before.select(*BAR_COLUMNS))
+    bars = bars.unionByName(before.select(*BAR_COLUMNS))
     _write_batch(bar_features(bars, n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), cutoff.date())
     _write_batch(last_bars(bars, n + 1), path, cutoff.date())

@@ -141,10 +141,13 @@ def forecast_next_volume(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "forecast")
     write_table(_numbered(labelled_bars(vwap_bars(read_table(spark, folder, "ticks")))), f"{work}/bars")
     bars = read_back(spark, f"{work}/bars")
-    M.fit_logistic(M.assemble_features(complete_rows(bars))).save(f"{work}/model")
+    model = M.fit_logistic(M.assemble_features(complete_rows(bars)))
+    if model:
+        model.save(f"{work}/model")
+        model = LogisticRegressionModel.load(f"{work}/model")
     newest = complete_rows(bars.where("volume_dir_label is null"), list(M.DEFAULT.features))
     inputs = newest.withColumn("features", F.array(*M.DEFAULT.features)).withColumn("label", F.lit(0.0))
-    scored = M.predict(LogisticRegressionModel.load(f"{work}/model"), inputs).select("symbol", "probability")
+    scored = M.predict(model, inputs).select("symbol", "probability")
     return newest.select("symbol", "bar_ts", "price", "volume").join(scored, "symbol")
 
 
@@ -154,7 +157,7 @@ def walk_forward_report(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'walk-forward')}/training"
     rows = _numbered(build_training_set(read_table(spark, folder, "ticks"))).withColumn("month", F.trunc("bar_ts", "month"))
     write_table(rows, path, partition_by=["month"])
-    rows = read_back(spark, path)
+    rows = read_back(spark, path, schema=rows.schema)
     months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
     report = []
     for month in months[1:]:

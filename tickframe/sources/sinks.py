@@ -49,6 +49,13 @@ def read_back(spark: SparkSession, path: str, columns=None, fmt: str = "parquet"
     return df.select(*columns) if columns else df
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any storage names a file and not a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(place) and fs.getFileStatus(place).isFile()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds data; an empty write leaves only a marker."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
