@@ -8,10 +8,11 @@ contents are never read here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.text import trim_line_ends
+from tickframe.sources.files import folder_entries
 
 OUTPUT_SUFFIX = ".csv"
 CLAIM_SUFFIX = ".csv.sascontmp"
@@ -42,16 +43,14 @@ def valid_yyyymmdd(text: Column) -> Column:
                                    F.make_date(y, m, d)))
 
 
-def list_archive(spark, root: str) -> DataFrame:
-    """A recursive listing of ``root`` as ``path, modification_time, length``.
-
-    Uses the binary-file source for its listing only: ``content`` is never
-    selected, so no file is opened.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select(F.regexp_replace("path", "^file:", "").alias("path"),
-                     F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"), "length"))
-    return files
+def list_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every file at ``<root>/YEAR_DIR/MONTH_DIR/sasdata/FILE_NAME`` as ``path,
+    modification_time, length``, found level by level.  No file is opened."""
+    level = spark.createDataFrame([(root,)], "path string")
+    for name in (None, None, "sasdata"):
+        folders = folder_entries(level).where("is_folder")
+        level = folders.where(F.col("name") == name) if name else folders
+    return folder_entries(level).where("not is_folder").select("path", F.col("modification_time").cast("timestamp_ntz").alias("modification_time"), "length")
 
 
 def list_files(listing: DataFrame, root: str = "/arch") -> DataFrame:

@@ -40,6 +40,16 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return A.manifest_paths(spark.read.text(path).select(F.col("value").alias("line")))
 
 
+def index_archive(spark: SparkSession, root: str, manifest_path: str) -> DataFrame:
+    """List the data files of an archive folder and write the manifest of its
+    trade files.  Paths are those below the folder that holds ``root``."""
+    above = root.rstrip("/").rsplit("/", 1)[0]
+    files = A.list_archive(spark, root).select(F.substring("path", len(above) + 1, 1 << 30).alias("path"), "length").persist()
+    index = files.withColumn("trade_file", A.is_trade_file(A.file_name("path")))
+    write_manifest(index.where("trade_file"), manifest_path)
+    return index
+
+
 def build_trade_manifest(spark: SparkSession, folder: str, year: int = 2011, n: int = 5) -> DataFrame:
     """Write the manifest of the first ``n`` months of ``year`` and return
     its lines as read back."""
