@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from tickframe.operators import model as M
+from tickframe.plans import model_jobs
 from tickframe.sources.tables import read_table
 
 
@@ -162,3 +165,26 @@ def test_train_and_evaluate_matches_brute_force(spark):
     tp = ((pred == 1) & (lab == 1)).sum()
     assert got["1"]["precision"] == pytest.approx(tp / max((pred == 1).sum(), 1), rel=0.02)
     assert got["weighted"]["support"] == test.sum()
+
+
+def test_feature_lists_are_compared_on_the_newest_month(spark, tmp_path):
+    # Made-up rows: the price direction follows the price, the volume direction is always up.
+    r = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        price, volume = r.normal(size=4), r.normal(size=4)
+        at = dt.datetime(2011, 4 + i % 3, 1 + i % 28, 10)
+        rows.append((i, "A", at, *map(float, price), *map(float, volume), float(volume[0]), float(volume[1]), int(price[3] + r.normal() > 0), 1))
+    columns = "price price_lag_1 price_lag_2 price_lag_3 volume volume_lag_1 volume_lag_2 volume_lag_3 volume10k volume10k_lag_1".split()
+    schema = "row_id long, symbol string, bar_ts timestamp_ntz, " + ", ".join(f"{c} double" for c in columns) + ", price_dir_label int, volume_dir_label int"
+    table = spark.createDataFrame(rows, schema)
+    got = {(x.label, x.features): x for x in model_jobs.compare_feature_lists(spark, table, str(tmp_path)).collect()}
+    assert len(got) == 6 and all((x.train_rows, x.test_rows) == (400, 200) for x in got.values())
+    price = {name: x for (label, name), x in got.items() if label == "price_dir_label"}
+    # Only the first list lacks the column that tells the direction.
+    assert price["default"].log_loss > 0.68 > 0.6 > price["price"].log_loss and price["price"].accuracy > 0.65
+    assert [x.chosen for x in price.values()].count(True) == 1 and not price["default"].chosen
+    assert all(x.log_loss is None and x.accuracy is None and not x.chosen for (label, _), x in got.items() if label != "price_dir_label")
+    best = next(name for name, x in price.items() if x.chosen)
+    saved = LogisticRegressionModel.load(f"{tmp_path}/models/price_dir_label")
+    assert saved.numFeatures == len(M.FEATURE_LISTS[best])

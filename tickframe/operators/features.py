@@ -104,15 +104,17 @@ def scale_volume(df: DataFrame, divisor: float = 10000.0) -> DataFrame:
               .withColumn("volume10k_lag_1", F.col("volume_lag_1") / F.lit(divisor)))
 
 
-def labelled_bars(bars: DataFrame) -> DataFrame:
-    """Every bar with three lags of price, scaled volume with one lag and both
-    direction labels, which are NULL on a symbol's last bar."""
-    lags = [("price", k, f"price_lag_{k}") for k in (1, 2, 3)] + [("volume", 1, "volume_lag_1")]
+def labelled_bars(bars: DataFrame, volume_lags: int = 1) -> DataFrame:
+    """Every bar with three lags of price, one or more of volume, scaled volume
+    with one lag and both direction labels, which are NULL on a symbol's last
+    bar."""
+    earlier = [f"volume_lag_{k}" for k in range(1, volume_lags + 1)]
+    lags = [("price", k, f"price_lag_{k}") for k in (1, 2, 3)] + [("volume", k, name) for k, name in enumerate(earlier, 1)]
     leads = [("price", 1, "_next_price"), ("volume", 1, "_next_volume")]
     shifted = shift_series(bars, lags=lags, leads=leads)
     return scale_volume(shifted).select(
         "symbol", "bar_ts", "price", "price_lag_1", "price_lag_2", "price_lag_3",
-        "volume", "volume_lag_1", "volume10k", "volume10k_lag_1",
+        "volume", *earlier, "volume10k", "volume10k_lag_1",
         direction("price", "_next_price").alias("price_dir_label"),
         direction("volume", "_next_volume").alias("volume_dir_label"))
 

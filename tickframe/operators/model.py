@@ -37,6 +37,9 @@ PRICE_ONLY = Preset(("price", "price_lag_1", "price_lag_2", "price_lag_3"), "pri
 PRICE_AND_VOLUME = Preset(("price", "price_lag_1", "price_lag_2", "price_lag_3",
                            "volume", "volume_lag_1", "volume_lag_2", "volume_lag_3"), "volume_dir_label")
 
+FEATURE_LISTS = {"default": DEFAULT.features, "price": PRICE_ONLY.features, "price_volume": PRICE_AND_VOLUME.features}
+LABELS = ("price_dir_label", "volume_dir_label")
+
 KEYS = ("row_id", "symbol", "bar_ts")
 PENALTY = 0.005          # on the squared standardized coefficients
 SEED = 42
@@ -166,6 +169,14 @@ def accuracy(scored: DataFrame) -> DataFrame:
                                         F.col("rows").cast("double")).alias("accuracy"))
 
 
+def log_loss(scored: DataFrame) -> DataFrame:
+    """Mean of ``-ln`` of the probability given to the true label, and the
+    share predicted correctly."""
+    true = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    hit = (F.col("label") == F.col("prediction")).cast("double")
+    return scored.agg(F.avg(-F.ln(F.greatest(true, F.lit(1e-300)))).alias("log_loss"), F.avg(hit).alias("accuracy"))
+
+
 def rule_scores(assembled: DataFrame, preset: Preset = DEFAULT) -> DataFrame:
     """Stand-in predictions: 1 when scaled volume fell from the previous bar."""
     idx = {n: i for i, n in enumerate(preset.features)}

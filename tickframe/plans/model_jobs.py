@@ -169,3 +169,41 @@ def walk_forward_report(spark: SparkSession, folder: str) -> DataFrame:
         held = scored.agg(F.count("*"), F.avg("label"), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
         report.append((month, sides.n, *held))
     return spark.createDataFrame(report, "month date, train_rows long, test_rows long, positive_share double, accuracy double")
+
+
+def compare_feature_lists(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
+    """Try every feature list on each label, trained on all months but the
+    newest and tested on that.  The list with the least log loss is chosen for
+    its label, fitted anew on all rows, and saved under ``<work>/models``.
+    Training rows of one label value only leave the measures empty; without any
+    measure nothing is chosen."""
+    newest = rows.agg(F.trunc(F.max("bar_ts"), "month")).first()[0]
+    is_test = F.col("bar_ts") >= F.lit(newest).cast("timestamp_ntz")
+    report = []
+    for label in M.LABELS:
+        tried = []
+        for name, features in M.FEATURE_LISTS.items():
+            assembled = M.assemble_features(rows, M.Preset(features, label)).persist()
+            train, test = assembled.where(~is_test), assembled.where(is_test)
+            sides = assembled.agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"),
+                                  F.countDistinct(F.when(~is_test, F.col("label"))).alias("labels")).first()
+            measures = M.log_loss(M.predict(M.fit_logistic(train), test)).first() if sides.labels > 1 else (None, None)
+            tried.append((label, name, sides.train, sides.test, *measures))
+            assembled.unpersist()
+        measured = [row for row in tried if row[4] is not None]
+        best = min(measured, key=lambda row: (row[4], row[1]))[1] if measured else None
+        if best:
+            preset = M.Preset(M.FEATURE_LISTS[best], label)
+            M.fit_logistic(M.assemble_features(rows, preset)).write().overwrite().save(f"{work}/models/{label}")
+        report += [(*row, row[1] == best) for row in tried]
+    return spark.createDataFrame(report, "label string, features string, train_rows long, test_rows long, log_loss double, accuracy double, chosen boolean")
+
+
+def choose_feature_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the feature lists on the bars of a folder's ticks; the
+    comparison is written and returned as stored."""
+    work = new_work_dir(spark, "feature-lists")
+    rows = _numbered(complete_rows(labelled_bars(vwap_bars(read_table(spark, folder, "ticks")), volume_lags=3)))
+    write_table(rows, f"{work}/training")
+    write_table(compare_feature_lists(spark, read_back(spark, f"{work}/training"), work).coalesce(1), f"{work}/comparison")
+    return read_back(spark, f"{work}/comparison")
