@@ -16,10 +16,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -102,7 +104,7 @@ def _parts(word: str) -> tuple[str, ...]:
     """
     letters = word.rstrip(".,;:!?|&%$#*)")
     if not letters.isalpha() or not letters.isascii() and (max(letters) >= "\u0300" or "\u0130" in letters):
-        return (word,)
+        return ()
     return (letters.lower(),) if letters == word else (letters.lower(), word[len(letters):])
 
 
@@ -113,28 +115,69 @@ def word_encoder(vocabulary: str) -> WordEncoder:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once."""
+    """Encodes texts word by word, each distinct word once.
+
+    A word's ids are kept as the bytes of 32-bit numbers, so those of a text
+    are one concatenation.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer, self.known, self.older = load(vocabulary), {}, {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        names = [""] * (max(tokens.values()) + 1)
+        for token, i in tokens.items():
+            names[i] = token
+        self.names = pa.array(names)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.is_last = np.array([bool(suffix) and name.endswith(suffix) for name in names])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
         # Rarer white space stays inside words, where the tokenizer drops it.
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set(chain.from_iterable(split))
         if len(self.known) > KNOWN_WORDS:
             self.older, self.known = self.known, {}
-        self.known.update((w, self.older[w]) for w in words if w not in self.known and w in self.older)
-        # A word is looked up by its letters in lower case and its final marks.
-        new = {w: _parts(w) for w in words if w not in self.known}
-        parts = list({p for pair in new.values() for p in pair if p not in self.known})
-        # Tuples of numbers, unlike lists, are nothing to the garbage collector.
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.known[part] = tuple(found.ids)
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The decoded texts, special tokens included."""
+        if self.tokenizer.decoder is not None:
+            return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+        # Without a decoder of its own, a vocabulary's tokens are joined by spaces.
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words; a word is made of its letters in lower case and its final marks."""
+        known, older = self.known, self.older
+        new = {}
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+            else:
+                new[word] = _parts(word)
+        parts = list({p for pair in new.values() for p in pair if p not in known})
+        known.update(zip(parts, self._encode_parts(parts)))
+        whole = [word for word, pair in new.items() if not pair]
+        known.update(zip(whole, self._encode_each(whole)))
         for word, pair in new.items():
-            self.known[word] = self.known[pair[0]] if len(pair) == 1 else self.known[pair[0]] + self.known[pair[1]]
-        get = self.known.__getitem__
-        return [list(chain.from_iterable(map(get, words))) for words in split]
+            if pair:
+                known[word] = known[pair[0]] if len(pair) == 1 else known[pair[0]] + known[pair[1]]
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, np.int32).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of runs of letters or marks, encoded as one text and told apart
+        by the tokens that end a run."""
+        found = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, np.int32)
+        ends = (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
+        if len(ends) != len(parts):
+            return self._encode_each(parts)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
@@ -151,15 +194,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                ids = encoder.encode(part.text)
-                yield pd.DataFrame({
-                    "doc_id": part.doc_id, "ids": [np.array(x, np.int32) for x in ids],
-                    "decoded": encoder.tokenizer.decode_batch(ids, skip_special_tokens=False)})
+                part = batch.slice(at, 256)
+                ids = encoder.encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, encoder.decode(ids)], ["doc_id", "ids", "decoded"])
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load(shared.value)
@@ -179,7 +220,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
             "doc_id": group.doc_id[:1], "copies": group.copies[:1], "ids": [np.array(ids, np.int32)],
             "decoded": [tokenizer.decode(ids, skip_special_tokens=False)]})
 
-    short = texts.where(F.length("text") <= piece_chars).mapInPandas(whole, f"doc_id {id_type}, {RESULT}")
+    short = texts.where(F.length("text") <= piece_chars).mapInArrow(whole, f"doc_id {id_type}, {RESULT}")
     # Halving k times leaves pieces of at most piece_chars characters.
     halves = F.pow(F.lit(2), F.ceil(F.log2(F.length("text") / piece_chars))).cast("int")
     size = F.ceil(F.length("text") / F.col("halves")).cast("int")
