@@ -31,6 +31,8 @@ CHUNK_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 # Suffixes sorted at once; those of one anchor stay together.
 SORTED_SUFFIXES = 300_000
 SAMPLE_TEXTS = 1000
+# Sampled text that packed stretches may refer to, and how hard to pack.
+SHARED_BYTES, PACK_LEVEL = 110 << 10, 5
 INTERVALS = "doc_id long, first int, last int"
 _ABSENT = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -83,13 +85,26 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
             yield batch.doc_id.to_numpy()[order], ends, b"".join(texts[i] for i in order)
 
 
-def _pack(*columns: np.ndarray | bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=6).compress(b"".join(c if isinstance(c, bytes) else c.tobytes() for c in columns))
+def _pack_numbers(doc: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Columns of numbers, ids as steps from one to the next.  Bytes of equal
+    weight stand together, as the higher ones are mostly zero."""
+    columns = (np.diff(doc.astype(np.int64), prepend=0), *(c.astype(np.int32) for c in columns))
+    planes = b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns)
+    return zstandard.compress(planes, 3)
 
 
-def _file_suffixes(batches: Iterator[pd.DataFrame], splitters: np.ndarray, length: int) -> Iterator[pd.DataFrame]:
+def _unpack_numbers(packed: bytes, n: int) -> list[np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(-1, n)
+    read = lambda a, b, kind: np.ascontiguousarray(planes[a:b].T).view(kind).ravel()
+    return [np.cumsum(read(0, 8, np.int64)), *(read(i, i + 4, np.int32) for i in range(8, len(planes), 4))]
+
+
+def _file_suffixes(batches: Iterator[pd.DataFrame], splitters: np.ndarray, length: int, shared: bytes) -> Iterator[pd.DataFrame]:
     """A chunk's stretches of text by bucket.  Of stretches that are equal in a
     chunk only those of the smallest id are filed; the others are settled."""
+    known = zstandard.ZstdCompressionDict(shared, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(level=PACK_LEVEL)
+    pack = zstandard.ZstdCompressor(level=PACK_LEVEL, dict_data=known).compress
     for ids, ends, data in _chunks(batches):
         first, last, anchor, hashes = find_anchors(data, ends, length)
         owner = np.searchsorted(ends, first, "right")
@@ -104,15 +119,14 @@ def _file_suffixes(batches: Iterator[pd.DataFrame], splitters: np.ndarray, lengt
         rows = []
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
-                packed = _pack(doc[part], (first - begins)[part].astype(np.int32), (anchor - first)[part].astype(np.int32),
-                               (last - first)[part].astype(np.int32), b"".join([texts[i] for i in part.tolist()]))
-                rows.append((int(bucket[part[0]]), len(part), packed))
+                numbers = _pack_numbers(doc[part], (first - begins)[part], (anchor - first)[part], (last - first)[part])
+                rows.append((int(bucket[part[0]]), len(part), numbers, pack(b"".join([texts[i] for i in part.tolist()]))))
         part = np.flatnonzero(settled)
         for some in np.array_split(part, len(part) // 10_000 + 1):
             if len(some):
-                packed = _pack(doc[some], (first - begins)[some].astype(np.int32), (last - begins)[some].astype(np.int32))
-                rows.append((int(doc[some[0]] % (len(splitters) + 1)), -len(some), packed))
-        yield pd.DataFrame(rows, columns=["bucket", "n", "packed"])
+                numbers = _pack_numbers(doc[some], (first - begins)[some], (last - begins)[some])
+                rows.append((int(doc[some[0]] % (len(splitters) + 1)), -len(some), numbers, None))
+        yield pd.DataFrame(rows, columns=["bucket", "n", "numbers", "stretches"])
 
 
 def sort_suffixes(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +171,15 @@ def _compare_suffixes(words: np.ndarray, begins: np.ndarray, sizes: np.ndarray,
     return doc[owner[a]], place[owner[a]] + offset[a], place[owner[b]] + offset[b]
 
 
-def _sort_bucket(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+def _sort_bucket(rows: pd.DataFrame, length: int, shared: bytes) -> pd.DataFrame:
     """Places in a bucket whose strings also start in a text of smaller id."""
-    parts, out, unpack = [], [], zstandard.ZstdDecompressor().decompress
-    for n, packed in zip(rows.n, rows.packed):
-        data, n = unpack(packed), abs(n) if n > 0 else int(n)
-        m = abs(n)
-        doc = np.frombuffer(data, np.int64, m)
-        numbers = np.frombuffer(data, np.int32, (3 if n > 0 else 2) * m, 8 * m).reshape(-1, m)
+    known = zstandard.ZstdCompressionDict(shared, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    parts, out, unpack = [], [], zstandard.ZstdDecompressor(dict_data=known).decompress
+    for n, numbers, stretches in zip(rows.n, rows.numbers, rows.stretches):
         if n < 0:
-            out.append((doc, *numbers))
+            out.append(tuple(_unpack_numbers(numbers, -n)))
         else:
-            parts.append((doc, *numbers, data[20 * m:]))
+            parts.append((*_unpack_numbers(numbers, n), unpack(stretches)))
     if parts:
         doc, place, anchor, more = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(4))
         data = b"".join(p[4] for p in parts)
@@ -208,13 +219,17 @@ def repeated_places(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     starts in a text with a smaller id."""
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sample = texts.select("doc_id", F.substring("text", 1, 20_000).alias("text")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS)
-    hashes = [find_anchors(r.text.encode(), np.array([len(r.text.encode())]), length)[3] for r in sample.collect()]
+    # Ids are drawn first, so only the texts of the sample reach the driver.
+    drawn = {r.doc_id for r in texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS).collect()}
+    sample = texts.where(F.col("doc_id").isin(drawn)).groupBy("doc_id").agg(F.min(F.substring("text", 1, 20_000)).alias("text"))
+    sample = [r.text.encode() for r in sample.orderBy("doc_id").collect()]
+    hashes = [find_anchors(text, np.array([len(text)]), length)[3] for text in sample]
+    shared = b"".join(text[:4000] for text in sample)[:SHARED_BYTES]
     hashes = np.sort(np.concatenate([np.zeros(0, np.int64), *hashes]))
     buckets = max(1, -(-total // BUCKET_BYTES))
     splitters = np.unique(hashes[np.arange(1, buckets) * len(hashes) // buckets]) if len(hashes) else hashes
-    filed = texts.mapInPandas(lambda batches: _file_suffixes(batches, splitters, length), "bucket int, n int, packed binary")
-    return filed.groupBy("bucket").applyInPandas(lambda rows: _sort_bucket(rows, length), INTERVALS)
+    filed = texts.mapInPandas(lambda batches: _file_suffixes(batches, splitters, length, shared), "bucket int, n int, numbers binary, stretches binary")
+    return filed.groupBy("bucket").applyInPandas(lambda rows: _sort_bucket(rows, length, shared), INTERVALS)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
