@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+import duckdb
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -100,15 +102,6 @@ def test_an_empty_text_before_copies_changes_nothing(spark):
     assert got == {0: b"", 1: LONG.encode(), 2: b""}
 
 
-def plain_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
-
-
 def test_lines_keep_their_first_occurrence(docs):
     got = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
     assert (got[0].text, got[1].text, got[1].n_removed) == (LONG, "", 1)
@@ -117,23 +110,33 @@ def test_lines_keep_their_first_occurrence(docs):
     assert got[3].text is None and got[4].text == "" and got[5].text == " \n " and got[None].text == LONG
 
 
+def mistyped(text: str, letters: int, seed: int) -> str:
+    """The text with so many letters replaced, anywhere."""
+    r, out = random.Random(seed), list(text)
+    for i in r.sample(range(len(out)), letters):
+        out[i] = r.choice("xyz")
+    return "".join(out)
+
+
 def test_similar_lines_are_linked_and_others_not(spark):
     base = prose(20, 120)
     texts = [base] + [edited(base, i) for i in range(0, 120, 6)] + [prose(s, 120) for s in range(30, 40)]
-    # Lines of all sizes with a changed word, and some that differ in more.
-    for n in range(40):
+    # Lines of all sizes with changed words, and with letters changed all over.
+    mistypes = set()
+    for n in range(60):
         line = prose(200 + n, 3 + n)
-        texts += [line, edited(line, n % 3), edited(edited(edited(line, 0), 1), 2)]
-    texts += ["item 1", "item 2", "once", "nonce", "no", "on"]
+        mistypes.add(len(texts) + 3)
+        texts += [line, edited(line, n % 3), edited(edited(edited(line, 0), 1), 2), mistyped(line, len(line) // 20, n)]
+    texts += ["a whole item 1", "a whole item 2", "bookkeeper", "bookeeper", "no", "on"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    # Only made-up lines with half of their words in common can be similar.
-    near = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))
-            if min(len(texts[a]), len(texts[b])) >= 0.8 * max(len(texts[a]), len(texts[b]))
-            and len(set(texts[a].split()) & set(texts[b].split())) * 2 >= len(texts[a].split()) - 1
-            and plain_distance(texts[a], texts[b]) <= 0.2 * max(len(texts[a]), len(texts[b]))]
+    lines = pd.DataFrame({"i": range(len(texts)), "s": texts})
+    near = duckdb.sql("""
+        select a.i, b.i from lines a join lines b on a.i < b.i and least(len(a.s), len(b.s)) >= 0.9 * greatest(len(a.s), len(b.s))
+        where levenshtein(a.s, b.s) <= floor(0.1 * greatest(len(a.s), len(b.s)) + 1e-9)""").fetchall()
     want = {i for i, low in groups(range(len(texts)), near).items() if i == low}
     got = {r.doc_id for r in line_dedup.dedup_lines(rows).collect() if r.text}
-    assert got == want and len(near) > 240
+    # All similar lines go, but for a few with letters changed in most words.
+    assert want <= got and got - want <= mistypes and len(got - want) <= 0.1 * len(mistypes) and len(near) > 240
 
 
 @pytest.fixture(scope="module")
