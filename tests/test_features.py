@@ -159,3 +159,15 @@ def test_clean_bars_leave_out_flagged_prints(spark):
     from tickframe.operators.stats import clean_prints
     bars = vwap_bars(clean_prints(df)).collect()
     assert len(bars) == 10 and {b["price"] for b in bars} == {10.0} and {b["volume"] for b in bars} == {100}
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_shifts_reach_over_months_and_sparse_days(spark, by_day):
+    segment = F.to_date("bar_ts") if by_day else None
+    start = dt.datetime(2011, 1, 1)
+    rows = [(s, start + dt.timedelta(hours=step * i), float(i)) for s, step in (("RARE", 400), ("OFTEN", 7)) for i in range(150)]
+    df = spark.createDataFrame(rows, "symbol string, bar_ts timestamp_ntz, price double").repartition(4)
+    got = shift_series(df, lags=[("price", 1, "one"), ("price", 4, "four")], leads=[("price", 2, "next")], segment=segment).collect()
+    past = lambda i: float(i) if 0 <= i < 150 else None
+    assert len(got) == 300
+    assert all((r.one, r.four, r.next) == (past(r.price - 1), past(r.price - 4), past(r.price + 2)) for r in got)
