@@ -100,3 +100,16 @@ def test_trade_day_upsert_twice_gives_the_same_table(spark, tmp_path):
     once = spark.read.parquet(path).select(*TRADE_COLUMNS).toPandas()
     replace_partitions(batch, path, ["trade_date"])
     assert_same_rows(spark.read.parquet(path).select(*TRADE_COLUMNS).toPandas(), once)
+
+
+def test_last_bars_come_from_the_last_days_only(spark):
+    import datetime as dt
+    from tickframe.operators.bars import vwap_bars
+    from tickframe.plans.incremental import last_bars, ticks_of_last_days
+    noon = dt.datetime(2011, 3, 1, 12)
+    rows = [(s, noon + dt.timedelta(days=step * i, seconds=k), 5.0 + i, 10) for s, step in (("OFTEN", 1), ("RARE", 9)) for i in range(12) for k in range(2)]
+    rows.append(("RARE", noon + dt.timedelta(days=500), None, 10))  # without a price, so no bar
+    ticks = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, price double, size bigint")
+    late = ticks_of_last_days(ticks, 3)
+    assert late.where("price is not null").count() == 2 * 3 * 2
+    assert_same_rows(last_bars(vwap_bars(late), 3).toPandas(), last_bars(vwap_bars(ticks), 3).toPandas())

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.bars import vwap_bars
+from tickframe.operators.bars import usable_ticks, vwap_bars
 from tickframe.operators.features import FEATURE_COLUMNS, N_LAGS, bar_features
 from tickframe.sources.sinks import read_back, replace_partitions
 
@@ -39,11 +39,21 @@ def last_bars(bars: DataFrame, n: int) -> DataFrame:
     return tails.withColumn("_r", F.row_number().over(per_symbol)).where(F.col("_r") <= n).drop("_r")
 
 
+def ticks_of_last_days(ticks: DataFrame, n: int) -> DataFrame:
+    """The ticks from which each symbol's last ``n`` bars are made, and few
+    others: those of the last ``n`` days on which it has a bar."""
+    newest = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    days = usable_ticks(ticks).select("symbol", F.to_date("ts").alias("day")).distinct()
+    days = days.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n)
+    since = days.groupBy(F.col("symbol").alias("_symbol")).agg(F.min("day").alias("_since"))
+    late = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.to_date("ts") >= F.col("_since"))
+    return ticks.join(F.broadcast(since), late, "left_semi")
+
+
 def initial_feature_tables(spark: SparkSession, ticks: DataFrame, work: str, n: int = N_LAGS) -> None:
     """Write both tables for the ticks seen so far."""
-    bars = vwap_bars(ticks)
-    _write_batch(bar_features(bars, n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), FIRST_BATCH)
-    _write_batch(last_bars(bars, n + 1), os.path.join(work, "last_bars"), FIRST_BATCH)
+    _write_batch(bar_features(vwap_bars(ticks), n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), FIRST_BATCH)
+    _write_batch(last_bars(vwap_bars(ticks_of_last_days(ticks, n + 1)), n + 1), os.path.join(work, "last_bars"), FIRST_BATCH)
 
 
 def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
@@ -54,10 +64,12 @@ def append_feature_days(spark: SparkSession, new_ticks: DataFrame, work: str,
     if cutoff != dt.datetime.combine(cutoff.date(), dt.time()):
         raise ValueError("cutoff must fall on a midnight, where a batch begins")
     path = os.path.join(work, "last_bars")
-    bars = vwap_bars(new_ticks.where(F.col("ts") >= F.lit(cutoff)))
+    new_ticks = new_ticks.where(F.col("ts") >= F.lit(cutoff))
+    bars = vwap_bars(new_ticks)
     stored = read_back(spark, path, schema=bars.select(*BAR_COLUMNS, F.lit(cutoff.date()).alias("batch_date")).schema)
     tails = stored.where(F.col("batch_date") < F.lit(cutoff.date()))
     before = tails.where(F.col("batch_date") == F.lit(tails.agg(F.max("batch_date")).first()[0]))
-    bars = bars.unionByName(before.select(*BAR_COLUMNS))
-    _write_batch(bar_features(bars, n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), cutoff.date())
-    _write_batch(last_bars(bars, n + 1), path, cutoff.date())
+    before = before.select(*BAR_COLUMNS)
+    _write_batch(bar_features(bars.unionByName(before), n).select(*FEATURE_COLUMNS), os.path.join(work, "features"), cutoff.date())
+    newest = vwap_bars(ticks_of_last_days(new_ticks, n + 1))
+    _write_batch(last_bars(newest.unionByName(before), n + 1), path, cutoff.date())
