@@ -113,3 +113,18 @@ def test_last_bars_come_from_the_last_days_only(spark):
     late = ticks_of_last_days(ticks, 3)
     assert late.where("price is not null").count() == 2 * 3 * 2
     assert_same_rows(last_bars(vwap_bars(late), 3).toPandas(), last_bars(vwap_bars(ticks), 3).toPandas())
+
+
+def test_trades_are_shuffled_before_they_are_compared(spark, capsys):
+    import datetime as dt
+    from tickframe.operators.stats import dedupe_ticks
+    day, noon = dt.date(2011, 3, 1), dt.datetime(2011, 3, 1, 12)
+    rows = [("X", day, noon, price, 10, 0, 0, None, "N") for price in (5.0, 5.0, 0.0, -0.0, None, None, float("nan"), float("nan"))]
+    schema = "symbol string, trade_date date, ts timestamp_ntz, price double, size bigint, g127 int, corr int, cond string, ex string"
+    got = dedupe_ticks(spark.createDataFrame(rows, schema).repartition(4))
+    assert got.count() == 4
+    # Plans are printed from the last step down to the first.
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan[plan.index("REPARTITION_BY_COL"):]

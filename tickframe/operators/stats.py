@@ -17,9 +17,14 @@ def distinct_symbols(ticks: DataFrame) -> DataFrame:
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per distinct trade row, NULL equal to NULL.  The shuffle is
-    on a hash of every column, so a hot symbol spreads over all tasks."""
-    return ticks.select(*TRADE_COLUMNS).distinct()
+    """One row per distinct trade row, NULL equal to NULL.
+
+    Rows are shuffled before they are compared, as few are repeats: a well
+    packed file holds far more rows than one task can keep in memory.  The
+    shuffle is on every column but the price, whose equal values may differ in
+    their bits, so a hot symbol spreads over all tasks."""
+    rows = ticks.select(*TRADE_COLUMNS)
+    return rows.repartition(*(c for c in TRADE_COLUMNS if c != "price")).distinct()
 
 
 def drop_trade_flags(ticks: DataFrame) -> DataFrame:
