@@ -165,3 +165,13 @@ def test_text_files_read_as_numbered_lines(spark, tmp_path):
     expected = pd.DataFrame([("ct_20110502_s00.csv", i + 1, t) for i, t in enumerate(ODD_LINES)],
                             columns=["file_name", "line_no", "line"])
     assert_same_rows(got, expected)
+
+
+def test_filters_read_parsed_values(spark):
+    """Parsing inside a filter or generator would repeat it for every use."""
+    lines = spark.createDataFrame([("a.csv", 1, "AB,18630,09:30:00,1.5,100,0,0,,T")], "file_name string, line_no long, line string")
+    good = TL.good_trades(lines)
+    plan = good._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("datetime" in step for step in plan)
+    assert not any("datetime" in step for step in plan if "Project [" not in step)
+    assert [(r.symbol, str(r.ts), r.price) for r in good.collect()] == [("AB", "2011-01-03 09:30:00", 1.5)]

@@ -61,9 +61,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Add the cleaned fields (``fields``, nine at most are kept), the field
     count and the blank and header flags to each line.
 
-    The line is split once; the parsed values are produced through a
-    one-row generator so that later filters read them instead of being
-    rewritten to split the line again.
+    The line is split once; the parsed values are unpacked by a one-row
+    generator so that later filters read them instead of being rewritten to
+    split the line again.
     """
     raw = F.col("_raw")
     parsed = F.struct(
@@ -72,7 +72,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         (trim_blanks("line") == "").alias("is_blank"),
         _field(raw, 0).alias("first_raw"))
     split = lines.select("file_name", "line_no", "line", split_fields("line").alias("_raw"))
-    out = split.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
+    split = split.select("file_name", "line_no", "line", parsed.alias("_parsed"))
+    out = split.select("file_name", "line_no", "line", F.inline(F.array("_parsed")))
     return out.withColumn("is_header", F.coalesce(_field(F.col("fields"), 0) == "SYMBOL", F.lit(False)))
 
 
@@ -94,10 +95,21 @@ def typed_fields(fields: Column) -> list[Column]:
     ]
 
 
+def _with_typed_fields(classified: DataFrame, *keep: str) -> DataFrame:
+    """The typed trade columns next to those kept.
+
+    Values are parsed in a projection, where Spark evaluates repeated parts
+    once, and unpacked by a one-row generator, so that later filters read them
+    instead of parsing the text again.
+    """
+    parsed = classified.select(*keep, F.struct(*typed_fields(F.col("fields"))).alias("_typed"))
+    return parsed.select(*keep, F.inline(F.array("_typed")))
+
+
 def trade_candidates(classified: DataFrame) -> DataFrame:
     """Non-header, non-blank lines of exactly nine fields, typed."""
     rows = classified.where(~F.col("is_blank") & ~F.col("is_header") & (F.col("field_count") == N_FIELDS))
-    return rows.select("file_name", "line_no", "line", *typed_fields(F.col("fields")))
+    return _with_typed_fields(rows, "file_name", "line_no", "line")
 
 
 def trades_csv_scan(lines: DataFrame) -> DataFrame:
@@ -135,7 +147,7 @@ def validate_row_width(lines: DataFrame) -> DataFrame:
 
 
 def _bad_reason(c: DataFrame) -> DataFrame:
-    typed = c.select("*", *typed_fields(F.col("fields")))
+    typed = _with_typed_fields(c, "file_name", "line_no", "line", "field_count")
     width_bad = F.col("field_count") != N_FIELDS
     value_bad = (F.coalesce(F.col("symbol"), F.lit("")) == "") | F.col("trade_date").isNull() | \
         F.col("ts").isNull() | F.col("price").isNull() | F.col("size").isNull()
