@@ -48,11 +48,14 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def write_tables(ticks: DataFrame, work: str) -> None:
-    """The three tables for the trades known so far."""
+    """The three tables for the trades known so far; the features are built
+    from the written bars."""
     dated = lambda rows: rows.withColumn("bar_date", F.to_date("bar_ts"))
     write_table(ticks.select(*TRADE_COLUMNS), f"{work}/trades", partition_by=["trade_date"])
-    write_table(dated(vwap_bars(ticks)), f"{work}/bars", partition_by=["bar_date"])
-    write_table(dated(build_features(ticks)), f"{work}/features", partition_by=["bar_date"])
+    bars = dated(vwap_bars(ticks))
+    write_table(bars, f"{work}/bars", partition_by=["bar_date"])
+    stored = read_back(ticks.sparkSession, f"{work}/bars", schema=bars.schema).drop("bar_date")
+    write_table(dated(build_features(ticks, bars=stored)), f"{work}/features", partition_by=["bar_date"])
 
 
 def _features(spark: SparkSession, work: str, schema) -> DataFrame:
