@@ -102,6 +102,28 @@ def test_trade_day_upsert_twice_gives_the_same_table(spark, tmp_path):
     assert_same_rows(spark.read.parquet(path).select(*TRADE_COLUMNS).toPandas(), once)
 
 
+def test_a_new_partition_is_written_where_its_rows_are(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from tickframe.sources.sinks import replace_partitions
+    path = tmp_path / "batches"
+    files = lambda day: list((path / f"day={day}").glob("*.parquet"))
+    stored = lambda: {(r.x, r.day) for r in spark.read.parquet(str(path)).collect()}
+
+    def write(values, day):
+        rows = spark.createDataFrame([(v,) for v in values], "x int").repartition(3)
+        replace_partitions(rows.withColumn("day", F.lit(day)), str(path), ["day"], only=day)
+
+    write([*range(30), None], 1)
+    assert len(files(1)) == 3  # one from each task, so no row was moved
+    write([7, 8], 2)
+    kept = files(2)
+    write([5], 1)  # a repeat replaces the partition
+    write([], 1)  # and has nothing to replace it with here
+    assert stored() == {(5, 1), (7, 2), (8, 2)} and files(2) == kept
+    write([], 3)
+    assert len(stored()) == 3
+
+
 def test_last_bars_come_from_the_last_days_only(spark):
     import datetime as dt
     from tickframe.operators.bars import vwap_bars

Incremental features: write a new batch without shuffling it

Symptom: incremental_build_features shuffles and sorts all finished feature rows by their batch date before writing them.
Evidence: all rows of a batch have the same date, so moving 241 MB of wide rows changed nothing; the sort took up to 151 MB in a task.
Fix: a partition that is not there yet is written by the tasks that made its rows, as a table without partitions is; a repeat replaces it as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1506 -> 1395 s, shuffle 5.49 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 5.17 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 7163 -> 6432 s, shuffle 32.73 -> 19.31 GB, spill 0.00 -> 0.00 GB, read 51.45 -> 30.40 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1460 -> 1260 s, shuffle 5.18 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.23 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -27,7 +27,7 @@ BAR_COLUMNS = ("symbol", "bar_ts", "price", "volume")
 
 def _write_batch(df: DataFrame, path: str, batch_date: dt.date) -> None:
     """Write one batch's partition; a repeat replaces it."""
-    replace_partitions(df.withColumn("batch_date", F.lit(batch_date)), path, ["batch_date"])
+    replace_partitions(df.withColumn("batch_date", F.lit(batch_date)), path, ["batch_date"], only=batch_date)
 
 
 def last_bars(bars: DataFrame, n: int) -> DataFrame:

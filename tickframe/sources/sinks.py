@@ -22,8 +22,16 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrit
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
-    """Overwrite only the partitions that ``df`` holds rows for."""
+def replace_partitions(df: DataFrame, path: str, partition_by, only=None) -> None:
+    """Overwrite only the partitions that ``df`` holds rows for.
+
+    Where all rows have one partition value, a caller gives it as ``only``.  If
+    that partition is new, tasks write its rows where they are, as for a table
+    without partitions; clustering would shuffle and sort them by a constant."""
+    if only is not None:
+        folder = f"{path}/{partition_by[0]}={only}"
+        if not table_exists(df.sparkSession, folder):
+            return write_table(df.drop(*partition_by), folder)
     (cluster_for_partitions(df, *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
