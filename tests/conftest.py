@@ -43,6 +43,17 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def counted(spark, rows, schema):
+    """A table of ``rows``, and how many of them were read so far."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(seen), schema), read
+
+
 def canonical(df: pd.DataFrame) -> pd.DataFrame:
     """Rows as sorted text, numbers rounded to 9 places, dates as text."""
     df = df.copy()

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, counted
 from tickframe.operators.features import FEATURE_COLUMNS, build_features, complete_rows
 from tickframe.plans.backfill import redeliver, write_tables
 
@@ -23,23 +23,12 @@ def files(work):
     return {day: sorted(os.listdir(f"{root}/{day}")) for day in os.listdir(root) if day.startswith("bar_date=")}
 
 
-def counted(spark, rows):
-    """A table of ``rows``, and how many of them were read so far."""
-    read = spark.sparkContext.accumulator(0)
-
-    def seen(row):
-        read.add(1)
-        return row
-
-    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(seen), SCHEMA), read
-
-
 def test_features_come_from_the_written_bars(spark, tmp_path):
     rows = [row for day in (2, 3, 31) for row in trades("A", day, range(12))] + trades("B", 3, range(15))
     # Made-up odd rows: repeated, without price, size, symbol or time, and of no shares.
     rows += rows[:3] + trades(None, 3, range(14)) + trades("A", 4, [1], size=0) + trades("A", 4, [2], size=None)
     rows += [("A", dt.date(2011, 5, 5), dt.datetime(2011, 5, 5), None, 5, 0, 0, "", "N"), ("A", dt.date(2011, 5, 5), None, 1.0, 5, 0, 0, "", "N")]
-    ticks, read = counted(spark, rows)
+    ticks, read = counted(spark, rows, SCHEMA)
     write_tables(ticks, str(tmp_path / "tables"))
     assert read.value == 2 * len(rows)  # once for the trades, once for the bars
     stored = spark.read.parquet(str(tmp_path / "tables/features")).select(*FEATURE_COLUMNS).toPandas()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, counted, data_dir
 from tickframe.functions.time import parse_time_of_day
 from tickframe.operators.stats import TRADE_COLUMNS
 from tickframe.plans import bar_jobs, csv_jobs
@@ -124,6 +124,19 @@ def test_a_new_partition_is_written_where_its_rows_are(spark, tmp_path):
     assert len(stored()) == 3
 
 
+def test_sorted_series_reads_its_ticks_once(spark, monkeypatch):
+    import datetime as dt
+    noon = dt.datetime(2011, 3, 1, 12)
+    # Made-up ticks: two symbols over three days, a repeated one, one of no shares and one without a price.
+    rows = [(s, noon + dt.timedelta(days=d, seconds=k), 5.0 + k, 10) for s in ("B", "A") for d in (2, 0, 1) for k in (3, 1)]
+    rows += [rows[0], ("A", noon, 5.0, 0), ("A", noon + dt.timedelta(days=9), None, 10)]
+    ticks, read = counted(spark, rows, "symbol string, ts timestamp_ntz, price double, size bigint")
+    monkeypatch.setattr(bar_jobs, "_ticks", lambda spark, folder: ticks)
+    got = [(r.symbol, r.seq) for r in bar_jobs.sort_series(spark, "").collect()]
+    assert read.value == len(rows)
+    assert got == [("A", k) for k in range(1, 8)] + [("B", k) for k in range(1, 7)]
+
+
 def test_last_bars_come_from_the_last_days_only(spark):
     import datetime as dt
     from tickframe.operators.bars import vwap_bars
