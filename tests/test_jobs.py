@@ -90,6 +90,16 @@ def test_incremental_appends_give_the_whole_feature_table(spark, tmp_path):
     assert_same_rows(stored, build_features(ticks).toPandas())
 
 
+def test_appended_features_are_read_from_their_own_batch(spark, capsys):
+    from tickframe.operators.features import FEATURE_COLUMNS
+    got = bar_jobs.incremental_build_features(spark, data_dir("sf0.001"))
+    assert got.columns == FEATURE_COLUMNS
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "batch_date" in plan[plan.index("PartitionFilters: ["):].split("]")[0]
+
+
 def test_trade_day_upsert_twice_gives_the_same_table(spark, tmp_path):
     from tickframe.sources.sinks import replace_partitions, write_table
     folder = data_dir("sf0.001")

Incremental features: read back only the batch that was appended

Symptom: incremental_build_features reads the whole stored feature table to return the rows from the cutoff on.
Evidence: the last stage reads 6.0 million wide rows and keeps 1.7 million.
Fix: the read names the batch date, so that Spark skips the files of earlier batches, which have no row from the cutoff on.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1506 -> 1395 s, shuffle 5.49 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 5.17 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 7163 -> 6432 s, shuffle 32.73 -> 19.31 GB, spill 0.00 -> 0.00 GB, read 51.45 -> 30.40 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 1460 -> 1260 s, shuffle 5.18 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 5.23 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -179,8 +179,10 @@ def incremental_build_features(spark: SparkSession, folder: str,
     work = new_work_dir(spark, "incremental")
     initial_feature_tables(spark, ticks.where(F.col("ts") < F.lit(cutoff)), work)
     append_feature_days(spark, ticks.where(F.col("ts") >= F.lit(cutoff)), work, cutoff)
-    stored = read_back(spark, os.path.join(work, "features"), FE.FEATURE_COLUMNS, schema=FE.build_features(ticks).schema)
-    return stored.where(F.col("bar_ts") >= F.lit(cutoff))
+    batch = F.lit(cutoff.date())
+    schema = FE.build_features(ticks).withColumn("batch_date", batch).schema
+    stored = read_back(spark, os.path.join(work, "features"), schema=schema).where(F.col("batch_date") >= batch)
+    return stored.where(F.col("bar_ts") >= F.lit(cutoff)).select(*FE.FEATURE_COLUMNS)
 
 
 def suspect_prints(spark: SparkSession, folder: str) -> DataFrame:
