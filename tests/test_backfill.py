@@ -36,6 +36,19 @@ def test_features_come_from_the_written_bars(spark, tmp_path):
     assert_same_rows(stored, build_features(ticks).toPandas())
 
 
+def test_delivered_trades_are_read_once(spark, tmp_path):
+    work = str(tmp_path / "tables")
+    write_tables(spark.createDataFrame(trades("A", 2, range(12)), SCHEMA), work)
+    # Made-up odd rows: repeated, and without time, date or price.
+    rows = trades("A", 3, range(3)) * 2 + [("A", None, None, 1.0, 1, 0, 0, "", "N"), ("A", dt.date(2011, 5, 3), None, 1.0, 1, 0, 0, "", "N")]
+    rows += [("A", dt.date(2011, 5, 3), dt.datetime(2011, 5, 3, 11), None, 1, 0, 0, None, None)]
+    delivered, read = counted(spark, rows, SCHEMA)
+    assert {r.change for r in redeliver(spark, delivered, work).collect()} == {"added"}
+    assert read.value == len(rows)
+    assert spark.read.parquet(f"{work}/trades").count() == 12 + 7
+    assert redeliver(spark, spark.createDataFrame([], SCHEMA), work).count() == 0
+
+
 def test_no_trades_give_empty_tables(spark, tmp_path):
     work = str(tmp_path / "tables")
     write_tables(spark.createDataFrame([], SCHEMA), work)

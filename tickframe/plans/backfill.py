@@ -67,6 +67,10 @@ def redeliver(spark: SparkSession, trades: DataFrame, work: str) -> DataFrame:
     rows that changed.  Trades without a date or time are ignored.  Days without
     a changed feature row are left untouched, and a repeat changes nothing."""
     trades = trades.where("trade_date is not null and ts is not null").select(*TRADE_COLUMNS)
+    # Decoding the files is costly, and the trades are needed three times.
+    decoded = new_work_dir(spark, "redelivered") + "/trades"
+    write_table(trades, decoded)
+    trades = read_back(spark, decoded, schema=trades.schema)
     all_trades = lambda: read_back(spark, f"{work}/trades", TRADE_COLUMNS, schema=trades.schema)
     delivered = [r.trade_date for r in trades.select("trade_date").distinct().collect()]
     # A trade's time may fall on another day than its date.
